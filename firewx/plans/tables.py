@@ -26,8 +26,23 @@ def read(spark: SparkSession, base: str, table: str) -> DataFrame:
     return spark.read.parquet(path(base, table))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over at least as many tasks as the cluster has cores.
+
+    Decoding JSON costs far more CPU per byte than moving the bytes, so a
+    table stored in few large row groups (which a scan cannot split) is
+    redistributed round-robin before decoding.  A large table already scans
+    as many more partitions than cores and is left as it is, with no shuffle.
+    Filters and column pruning still reach the scan below the redistribution.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def topic(spark: SparkSession, base: str) -> DataFrame:
-    return read(spark, base, TOPIC)
+    return spread(read(spark, base, TOPIC))
 
 
 def observations(spark: SparkSession, base: str) -> DataFrame:
@@ -35,7 +50,7 @@ def observations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def landed_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read(spark, base, LANDED_LINES)
+    return spread(read(spark, base, LANDED_LINES))
 
 
 def stations(spark: SparkSession, base: str) -> DataFrame:

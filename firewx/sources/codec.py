@@ -113,7 +113,8 @@ def decode_payload(value: Column) -> Column:
     return _decode_parsed(value, text, _parse_object(text, _PARSE_SCHEMA))
 
 
-def _decode_parsed(value: Column, text: Column, parsed: Column) -> Column:
+def _decode_ok(value: Column, text: Column, parsed: Column) -> Column:
+    """True when a present payload decodes by the rule of this module."""
     weather = parsed["weather"]
     strings_ok = (
         _variant_is_string(parsed["name"])
@@ -137,8 +138,7 @@ def _decode_parsed(value: Column, text: Column, parsed: Column) -> Column:
     # CASE WHEN evaluates the second parse only for the rare rows that need it.
     floats_ok = F.when(any_special, F.coalesce(probe_ok, F.lit(False))).otherwise(F.lit(True))
     trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    present = value.isNotNull() & (F.length(value) > 0)
-    decoded_ok = F.coalesce(
+    return F.coalesce(
         F.is_valid_utf8(text)
         & trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}"))
         & parsed.isNotNull()
@@ -148,7 +148,14 @@ def _decode_parsed(value: Column, text: Column, parsed: Column) -> Column:
         & _single_value(text),
         F.lit(False),
     )
-    malformed = present & ~decoded_ok
+
+
+def _present(value: Column) -> Column:
+    return value.isNotNull() & (F.length(value) > 0)
+
+
+def _observation(parsed: Column) -> Column:
+    """The observation struct out of a parse result (string fields read back from VARIANT)."""
     fields = []
     for f in OBSERVATION_SCHEMA.fields:
         c = parsed[f.name]
@@ -165,24 +172,46 @@ def _decode_parsed(value: Column, text: Column, parsed: Column) -> Column:
                 _variant_text(w["description"]).alias("description"),
                 _variant_text(w["icon"]).alias("icon"))))
         fields.append(c.alias(f.name))
-    data = F.when(present & decoded_ok, F.struct(*fields).cast(OBSERVATION_SCHEMA))
-    return F.struct(malformed.alias("malformed"), data.alias("data"))
+    return F.struct(*fields).cast(OBSERVATION_SCHEMA)
+
+
+def _decode_parsed(value: Column, text: Column, parsed: Column) -> Column:
+    present = _present(value)
+    ok = _decode_ok(value, text, parsed)
+    data = F.when(present & ok, _observation(parsed))
+    return F.struct((present & ~ok).alias("malformed"), data.alias("data"))
+
+
+def _once(*cols: Column) -> Column:
+    """A one-row generator over ``cols``.
+
+    Catalyst inlines a projected expression into every place that reads it;
+    the parse result is read by dozens of checks and field accesses, so each
+    would repeat the JSON parse.  Generator output is never inlined, which
+    pins each expensive value to one evaluation per record.  The generator is
+    narrow (no shuffle), keeps filters on other columns movable below it and
+    works on streams.
+    """
+    return F.inline(F.array(F.struct(*cols)))
 
 
 def decode_records(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Decode a column of payloads; returns ``keep`` columns plus ``malformed`` and ``data``.
 
     ``data`` is always a struct column of the observation type; it is null
-    exactly for null, empty and malformed payloads.  The parse result gets its
-    own projection so that the JSON reader runs once per record however many
-    checks read it.
+    exactly for null, empty and malformed payloads.  The JSON reader runs
+    once per record (and a second, narrower parse only for records holding
+    a NaN or infinite float), however many checks read the result.
     """
     keep = keep if keep is not None else [c for c in df.columns if c != value_col]
     text = F.col(value_col).cast("string")
-    staged = df.select(*keep, F.col(value_col).alias("_v"), text.alias("_t"),
-                       _parse_object(text, _PARSE_SCHEMA).alias("_p"))
-    decoded = staged.select(*keep, _decode_parsed(F.col("_v"), F.col("_t"), F.col("_p")).alias("_d"))
-    return decoded.select(*keep, "_d.malformed", "_d.data")
+    parsed = df.select(*keep, _once(_present(F.col(value_col)).alias("_present"), text.alias("_t"),
+                                    _parse_object(text, _PARSE_SCHEMA).alias("_p")))
+    checked = parsed.select(*keep, "_present", "_p", _once(
+        _decode_ok(F.lit(None), F.col("_t"), F.col("_p")).alias("_ok")))
+    ok = F.col("_present") & F.col("_ok")
+    return checked.select(*keep, (F.col("_present") & ~F.col("_ok")).alias("malformed"),
+                          F.when(ok, _observation(F.col("_p"))).alias("data"))
 
 
 def expand(df: DataFrame, struct_col: str = "data", keep: list[str] | None = None) -> DataFrame:
