@@ -102,20 +102,22 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/{BATCH_COL}={batch_id}")
 
 
-def feeds_writer(folders: dict[str, str], build: Callable[[DataFrame], dict[str, DataFrame]]):
+def feeds_writer(folders: dict[str, str], build: Callable[[DataFrame], dict[str, DataFrame]],
+                 stage: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function writing several feeds from one micro-batch.
 
-    ``build`` turns the (cached) micro-batch into one DataFrame per feed; the
-    micro-batch is read and decoded once, however many feeds use it.  Any feed
-    failing fails the batch, and with it the query.
+    ``stage`` (decoding, say) runs once per micro-batch and its result is
+    cached while ``build`` turns it into one DataFrame per feed, so the batch
+    is read and decoded once however many feeds use it.  Any feed failing
+    fails the batch, and with it the query.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        staged = (stage(batch) if stage else batch).persist()
         try:
-            for feed, out in build(batch).items():
+            for feed, out in build(staged).items():
                 write_batch(out, folders[feed], batch_id)
         finally:
-            batch.unpersist()
+            staged.unpersist()
 
     return write
 
