@@ -41,19 +41,17 @@ def local_session(app_name: str = "firewx", cores: int | str = "*",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Returns ``spark.checkpoint.dir`` when the session names one.  Otherwise a
-    new local folder is created and registered as the checkpoint folder, which
-    is only meant for local runs.
+    Returns ``spark.checkpoint.dir`` when the session names one (or the
+    folder set with ``setCheckpointDir``).  Otherwise a new local folder is
+    created and registered as the checkpoint folder, which is only meant for
+    local runs.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    root = tempfile.mkdtemp(prefix="firewx-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="firewx-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
