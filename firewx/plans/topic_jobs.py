@@ -195,6 +195,11 @@ def station_sessions(spark: SparkSession, base: str, gap_seconds: int = 7200) ->
 
 def alerts_with_station(spark: SparkSession, base: str) -> DataFrame:
     """Each fire alert with the registry version of its station in effect at observation time."""
+    return _alerts_at_station(spark, base).drop("dt")
+
+
+def _alerts_at_station(spark: SparkSession, base: str) -> DataFrame:
+    """:func:`alerts_with_station` plus the observation time ``dt``."""
     a = _alert_records(spark, base)
     joined = registry.version_at(a, tables.stations(spark, base), "id", F.timestamp_seconds(F.col("dt").cast("long")),
                                  ["name", "country", "lon", "lat"])
@@ -205,7 +210,7 @@ def alerts_with_station(spark: SparkSession, base: str) -> DataFrame:
 
 def country_daily_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Fire alerts per country (from the station version in effect) and UTC day."""
-    a = alerts_with_station(spark, base).filter(F.col("dt").isNotNull())
+    a = _alerts_at_station(spark, base).filter(F.col("dt").isNotNull())
     return a.groupBy("country", records.utc_day("dt").alias("day")).agg(
         F.count(F.lit(1)).alias("alerts"), F.count_distinct("station_id").alias("stations"))
 
