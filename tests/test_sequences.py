@@ -104,7 +104,7 @@ def _synthetic(seed, n=600):
     rows, dt = [], 0
     for i in range(n):
         dt += rng.choice([0, 1, 5, 30, 61, 200, 4000, 9000])
-        rows.append((rng.choice([1, 2]), dt, pd.Timestamp(1_700_000_000 + i, unit="s"), rng.randint(0, 2), i,
+        rows.append((rng.choice([1, 2]), dt, pd.Timestamp(1_700_000_000 + i, unit="s").to_pydatetime(), rng.randint(0, 2), i,
                      rng.choice(LEVELS + ["High", "Extreme"])))
     return rows
 
