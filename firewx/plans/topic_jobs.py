@@ -18,6 +18,7 @@ from firewx.functions import indices
 from firewx.operators import audit, dedupe, registry, scoring, sequences
 from firewx.plans import records, tables
 from firewx.schema import ALERT_LEVELS
+from firewx.session import materialize
 from firewx.sources import codec, topic as topic_io
 
 
@@ -170,9 +171,16 @@ def station_daily_peak(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _sequence_input(spark: SparkSession, base: str) -> DataFrame:
+    """Narrow ordered-record rows of every record with a station and time, decoded and scored once.
+
+    The sequence operators read their input several times (records and
+    their per-bucket summaries), so the decoded rows are materialized:
+    six small columns are written once instead of decoding every payload in
+    each branch.
+    """
     s = records.scored(tables.topic(spark, base), ["partition", "offset", "timestamp"])
-    return s.filter(F.col("id").isNotNull() & F.col("dt").isNotNull()).select(
-        F.col("id").alias("station_id"), "dt", "timestamp", "partition", "offset", "fwi_level")
+    return materialize(s.filter(F.col("id").isNotNull() & F.col("dt").isNotNull()).select(
+        F.col("id").alias("station_id"), "dt", "timestamp", "partition", "offset", "fwi_level"), "sequence-input")
 
 
 def alert_transitions(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings a job of this package expects; all are plain Spark settings.
 RECOMMENDED_CONF = {
@@ -57,3 +57,19 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder below :func:`work_root` for one run."""
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared work folder and read it back.
+
+    Used where a plan reads the same expensive intermediate result more than
+    once (a self-join of per-key summaries, for example): Spark does not keep
+    intermediate results between branches, so without this each branch would
+    repeat the scan and decode.  A written table is computed in a single
+    pass, is columnar and compressed, cuts the lineage (losing an executor
+    later never recomputes it) and lives in ``spark.checkpoint.dir``, which on
+    a cluster is shared storage.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
