@@ -34,6 +34,7 @@ def statements() -> dict[str, str]:
         "effective_rain": _subset(scores, "obs_id, x05, x15, x28"),
         "ffmc": _subset(scores, "obs_id, ffmc"),
         "dmc": _subset(scores, "obs_id, dmc"),
+        "dc": _subset(scores, "obs_id, dc"),
         "isi": _subset(scores, "obs_id, isi"),
         "bui": _subset(scores, "obs_id, bui"),
         "fwi": _subset(scores, "obs_id, fwi"),

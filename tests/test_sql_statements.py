@@ -18,6 +18,7 @@ JOBS = {
     "effective_rain": observation_jobs.effective_rain,
     "ffmc": observation_jobs.ffmc,
     "dmc": observation_jobs.dmc,
+    "dc": observation_jobs.dc,
     "isi": observation_jobs.isi,
     "bui": observation_jobs.bui,
     "fwi": observation_jobs.fwi,
