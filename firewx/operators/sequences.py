@@ -32,12 +32,15 @@ def _order_key(order: Sequence[str]) -> Column:
 
 def with_predecessor(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
                      time_col: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                     prefix: str = "prev_") -> DataFrame:
+                     prefix: str = "prev_", keep_bucket: bool = False) -> DataFrame:
     """Add, for each row, the ``carry`` columns of the previous row of its ``key``.
 
     Rows are ordered by ``order`` within each ``key``; ``order`` must start with
     ``time_col`` (an integer of seconds), which defines the buckets.  The
-    first row of a key gets nulls, as does ``prev_exists`` false.
+    first row of a key gets nulls, as does ``prev_exists`` false.  With
+    ``keep_bucket`` the ``_bucket`` column stays: the rows are still
+    partitioned by ``(key, _bucket)``, so a following window on the same
+    buckets needs no new shuffle.
     """
     bucket = F.floor(F.col(time_col) / F.lit(bucket_seconds)).cast("long")
     base = df.withColumn("_bucket", bucket).withColumn("_ord", _order_key(order))
@@ -59,7 +62,8 @@ def with_predecessor(df: DataFrame, key: str, order: Sequence[str], carry: Seque
     out = out.withColumn(f"{prefix}exists", F.col("_prev").isNotNull())
     for c in carry:
         out = out.withColumn(f"{prefix}{c}", F.col("_prev")[c])
-    return out.drop("_bucket", "_ord", "_prev_in", "_first_in", "_carry_in", "_prev")
+    out = out.drop("_ord", "_prev_in", "_first_in", "_carry_in", "_prev")
+    return out if keep_bucket else out.drop("_bucket")
 
 
 #: Levels ranked for "peak level" reports.
@@ -96,7 +100,8 @@ def episodes(records: DataFrame, levels: Sequence[str] = ALERT_LEVELS,
     bucket, carried over buckets through the per-bucket summary, so no window
     spans a whole station.  Runs are then aggregated by label (map-side first).
     """
-    seq = with_predecessor(records, "station_id", RECORD_ORDER, ["fwi_level"], "dt", bucket_seconds)
+    seq = with_predecessor(records, "station_id", RECORD_ORDER, ["fwi_level"], "dt", bucket_seconds,
+                           keep_bucket=True)
     alert = _is_alert(F.col("fwi_level"), levels)
     prev_alert = _is_alert(F.col("prev_fwi_level"), levels)
     seq = seq.withColumn("_alert", alert).withColumn("_start", alert & ~prev_alert)
@@ -111,8 +116,7 @@ def episodes(records: DataFrame, levels: Sequence[str] = ALERT_LEVELS,
                                          F.lit(None).cast("int").alias("p"),
                                          F.lit(None).cast("long").alias("o"),
                                          F.lit(None).cast("int").alias("dt")))
-    seq = seq.withColumn("_bucket", F.floor(F.col("dt") / F.lit(bucket_seconds)).cast("long")) \
-        .withColumn("_marker", marker)
+    seq = seq.withColumn("_marker", marker)
     w = (Window.partitionBy("station_id", "_bucket").orderBy(*RECORD_ORDER)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     seq = seq.withColumn("_run_in", F.max("_marker").over(w))
@@ -148,10 +152,9 @@ def sessions(records: DataFrame, gap_seconds: int = 7200, levels: Sequence[str]
     technique as :func:`episodes`: session starts come from predecessors, each
     record's session is the latest start at or before it.
     """
-    seq = with_predecessor(records, "station_id", ["dt"], ["dt"], "dt", bucket_seconds)
+    seq = with_predecessor(records, "station_id", ["dt"], ["dt"], "dt", bucket_seconds, keep_bucket=True)
     start = ~F.col("prev_exists") | ((F.col("dt") - F.col("prev_dt")) > F.lit(gap_seconds))
-    seq = seq.withColumn("_bucket", F.floor(F.col("dt") / F.lit(bucket_seconds)).cast("long")) \
-        .withColumn("_marker", F.when(start, F.col("dt")))
+    seq = seq.withColumn("_marker", F.when(start, F.col("dt")))
     w = (Window.partitionBy("station_id", "_bucket").orderBy("dt")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     seq = seq.withColumn("_sess_in", F.max("_marker").over(w))
