@@ -96,11 +96,13 @@ def _single_value(text: Column) -> Column:
     """True when the text holds exactly one JSON value and nothing after it.
 
     The reader stops after the first value, so ``{..} junk`` or two objects
-    would pass a plain parse.  Wrapped in brackets, the text must read as an
-    array of exactly one element; objects inside are skipped, not built.
+    would pass a plain parse.  The text is wrapped as ``[<text>,{}]``, which
+    must read as an array of exactly two elements: trailing values or
+    separators break the parse or add elements, and a stray closing bracket
+    ends the array early.  Objects inside are skipped, not built.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.size(F.from_json(wrapped, T.ArrayType(T.StructType([])), {"allowSingleQuotes": "false"})) == 1
+    wrapped = F.concat(F.lit("["), text, F.lit(",{}]"))
+    return F.size(F.from_json(wrapped, T.ArrayType(T.StructType([])), {"allowSingleQuotes": "false"})) == 2
 
 
 def decode_payload(value: Column) -> Column:

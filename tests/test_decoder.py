@@ -66,6 +66,8 @@ HAND_MADE = [
     b'  {"id": 5}  \n',
     b'{"id": 5} {"id": 6}',
     b'{"id": 5} trailing',
+    b'{"id": 5}]}',
+    b'{"id": 5},',
     b'{"weather": [{"id": 800, "main": "Clear", "description": "' + b"x" * 5000 + b'", "icon": "01d"}]}',
     b'{"weather": [{"id": 800, "main": 5}]}',
     b'{"weather": null, "rain": null, "main": null}',
