@@ -90,6 +90,33 @@ def transitions(records: DataFrame, levels: Sequence[str] = ALERT_LEVELS,
         "partition", "offset", "station_id", "dt", "fwi_level", F.col("prev_fwi_level").alias("prev_level"))
 
 
+#: Every danger level with its rank, lowest first, for escalation reports.
+ALL_LEVEL_RANK = {"Low": 0, "Moderate": 1, "High": 2, "Very-High": 3, "Extreme": 4}
+
+
+def _rank(level: Column) -> Column:
+    out = F.when(F.lit(False), F.lit(None).cast("int"))
+    for name, rank in ALL_LEVEL_RANK.items():
+        out = out.when(level == F.lit(name), F.lit(rank))
+    return out
+
+
+def level_changes(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Records whose level differs from the station's previous record: escalations and reliefs.
+
+    ``records`` is as for :func:`transitions`.  The first record of a station
+    is not a change.  ``direction`` is ``up`` when the level rises, ``down``
+    when it falls.
+    """
+    seq = with_predecessor(records, "station_id", RECORD_ORDER, ["fwi_level"], "dt", bucket_seconds)
+    changed = F.col("prev_exists") & (F.col("fwi_level") != F.col("prev_fwi_level"))
+    direction = F.when(_rank(F.col("fwi_level")) > _rank(F.col("prev_fwi_level")), F.lit("up")) \
+        .otherwise(F.lit("down"))
+    return seq.filter(changed).select(
+        "partition", "offset", "station_id", "dt", F.col("prev_fwi_level").alias("prev_level"),
+        "fwi_level", direction.alias("direction"))
+
+
 def episodes(records: DataFrame, levels: Sequence[str] = ALERT_LEVELS,
              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Maximal runs of consecutive alerting records per station.

@@ -189,6 +189,17 @@ def alert_transitions(spark: SparkSession, base: str) -> DataFrame:
     return sequences.transitions(rec)
 
 
+def level_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Every change of danger level at a station, with its direction (escalation ``up``, relief ``down``).
+
+    Records with a station, time and level take part, ordered per station by
+    observation time, then arrival; unlike :func:`alert_transitions` every
+    band change counts, so a dashboard can follow escalation and relief.
+    """
+    rec = _sequence_input(spark, base).filter(F.col("fwi_level").isNotNull())
+    return sequences.level_changes(rec)
+
+
 def alert_episodes(spark: SparkSession, base: str) -> DataFrame:
     """Each station's maximal runs of consecutive alerting records, with start, end, length and peak."""
     rec = _sequence_input(spark, base).filter(F.col("fwi_level").isNotNull())

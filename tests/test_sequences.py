@@ -130,3 +130,20 @@ def test_bucketed_sequences_equal_plain_loops(spark, bucket_seconds):
     assert got_t == sorted(trans)
     assert got_e == sorted(eps)
     assert got_s == sorted(sess)
+
+
+ORDER = {name: i for i, name in enumerate(LEVELS)}
+
+
+def test_level_changes(spark, data_dir):
+    want = []
+    for sid, g in bf.station_sequences(bf.scored_topic(data_dir)):
+        g = g[g["fwi_level"].notna()]
+        prev = None
+        for p, o, dt, lv in zip(g["partition"], g["offset"], g["dt"].astype(int), g["fwi_level"]):
+            if prev is not None and lv != prev:
+                want.append((p, o, sid, dt, prev, lv, "up" if ORDER[lv] > ORDER[prev] else "down"))
+            prev = lv
+    got = _rows(topic_jobs.level_changes(spark, data_dir),
+                ["partition", "offset", "station_id", "dt", "prev_level", "fwi_level", "direction"])
+    assert got == sorted(want) and want
