@@ -58,8 +58,7 @@ def repeated_words(words: Column) -> Column:
         return T.let(T.let(pairs, by_position), union)
 
     def windows(w: Column) -> Column:
-        at = F.sequence(F.lit(1), F.size(w) - WINDOW + 1)
-        hashes = F.transform(at, lambda i: F.xxhash64(F.slice(w, i, WINDOW)))
+        hashes = F.slice(T.window_hashes(w, WINDOW), F.lit(1), F.size(w) - WINDOW + 1)
         return T.let(hashes, lambda h: F.when(
             F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(F.lit(0).cast("long")))
 
@@ -76,12 +75,14 @@ def line_fails(line: Column) -> Column:
 
     A line without a word never fails: it holds no text to lose.
     """
-    n_words = F.regexp_count(line, F.lit(T.WORD))
-    navigation = F.regexp_count(line, F.lit(r"[|»›•·]|[\x20]>[\x20]")) * 3 >= n_words
-    symbols = F.regexp_count(line, F.lit(r"[#*$%&<>]{2,}|!!")) * 3 >= n_words
-    unpunctuated = ~line.rlike(r"[.!?;:,…。！？؟।]") & (n_words >= 12)
-    furniture = F.lower(line).rlike("|".join(BOILERPLATE)) & (n_words <= SHORT_LINE)
-    return (n_words > 0) & (navigation | symbols | unpunctuated | furniture)
+    def rules(n_words: Column) -> Column:
+        navigation = F.regexp_count(line, F.lit("[|»›•·]")) * 3 >= n_words
+        symbols = F.regexp_count(line, F.lit("[#*$%&<>!]{2,}")) * 3 >= n_words
+        unpunctuated = (n_words >= 12) & ~line.rlike("[.!?;:,…。！？؟।]")
+        furniture = (n_words <= SHORT_LINE) & F.lower(line).rlike("|".join(BOILERPLATE))
+        return (n_words > 0) & (navigation | symbols | unpunctuated | furniture)
+
+    return T.let(F.regexp_count(line, F.lit(T.WORD)), rules)
 
 
 def clean_lines(text: Column) -> Column:
@@ -98,14 +99,16 @@ def assess(docs: DataFrame, text: str = "text") -> DataFrame:
     t = T.whole(F.col(text))
     letters = without(t, " \t\n\x0b\x0c\r")
     with_word = F.filter(F.split(t, "\n"), lambda x: x.rlike(T.WORD))
-    out = docs.withColumns({
-        "n_words": F.regexp_count(t, F.lit(T.WORD)).cast("long"),
+    counted = T.let(T.words(F.col(text)), lambda w: F.struct(
+        F.size(w).cast("long").alias("n_words"), repeated_words(w).alias("n_repeat_words")))
+    out = docs.withColumn("_counted", counted).withColumns({
+        "n_words": F.col("_counted.n_words"),
         "word_chars": F.length(letters).cast("long"),
         "n_symbols": F.regexp_count(t, F.lit(f"[{_SYMBOLS}]")).cast("long"),
         "n_dup_lines": T.let(with_word, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": repeated_words(T.words(F.col(text))),
+        "n_repeat_words": F.col("_counted.n_repeat_words"),
         "clean_text": clean_lines(F.col(text)),
-    })
+    }).drop("_counted")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     left = F.length(without(F.col("clean_text"), " \t\n\x0b\x0c\r"))
     return out.withColumn("base_failed", failed).withColumn(

@@ -35,3 +35,19 @@ def whole(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The words of a text as an array, empty where it has none."""
     return F.filter(F.split(whole(text), SPACE), lambda w: w != "")
+
+
+def window_hashes(items: Column, size: int) -> Column:
+    """A hash of every window of ``size`` items, a power of two, in order.
+
+    Windows double in length: two neighbouring hashes of n items make one of
+    2n.  The last ``size - 1`` entries stand for shorter windows at the end.
+    """
+    def doubled(hashes: Column, step: int) -> Column:
+        return let(hashes, lambda h: F.zip_with(
+            h, F.slice(h, F.lit(step + 1), F.size(h)), lambda a, b: F.xxhash64(a, b)))
+
+    out, step = F.transform(items, lambda x: F.xxhash64(x)), 1
+    while step < size:
+        out, step = doubled(out, step), 2 * step
+    return out
