@@ -180,6 +180,20 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int
                       F.coalesce(F.col("key") == component, F.lit(False)).alias("kept"))
 
 
+def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
+                percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one document of every group of near-duplicates: that with the smallest key.
+
+    Rows are told apart by key and text together, so that other texts under a repeated or
+    null key stay; rows that repeat both are one document.  Documents without words are no
+    copies of each other and stay.
+    """
+    written = F.coalesce(F.lpad(F.col(key).cast("string"), 20, "0"), F.lit("~"))
+    named = docs.withColumn("_row", F.concat(written, F.lit(":"), F.md5(T.whole(F.col(text)))))
+    kept = groups(named, "_row", text, words, percent).where("kept").select("_row").distinct()
+    return named.join(kept, "_row").dropDuplicates(["_row"]).select(*docs.columns)
+
+
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups of the stored documents: shingles of three words, similar from 0.85."""
     return groups(T.read(spark, base, "documents"), words=3, percent=85)

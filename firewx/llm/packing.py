@@ -46,16 +46,16 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=CONTROL)
 
 
-def pieces(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text",
+def pieces(docs: DataFrame, ranks_at: str, key: str = "doc_id", text: str = "text",
            max_len: int = MAX_LEN) -> DataFrame:
     """Documents as pieces of at most ``max_len`` tokens: ``(key, start, length, doc_tokens, ids)``.
 
-    ``rank_file`` holds the ranks of a byte-level BPE vocabulary, read once where the
+    ``ranks_at`` names a file with the ranks of a byte-level BPE vocabulary, read once where the
     job is started.  ``ids`` are little-endian unsigned 32-bit numbers
     (``numpy.frombuffer(ids, "<u4")``).  Every document ends with :data:`END`, so a
     null or empty text is one piece of one token.
     """
-    with open(rank_file, "rb") as f:
+    with open(ranks_at, "rb") as f:
         ranks = f.read()
     end = END.to_bytes(4, "little")
 
@@ -120,8 +120,8 @@ def places(patterns: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int,
     return out
 
 
-def pack(cut: DataFrame, key: str = "doc_id", max_len: int = MAX_LEN) -> DataFrame:
-    """``cut`` (a stored table with ``key``, ``start`` and ``length``) with ``sequence_id`` and ``offset``.
+def pack(cut: DataFrame, max_len: int = MAX_LEN) -> DataFrame:
+    """``cut`` (a stored table of :func:`pieces`, of which only ``length`` is needed) with ``sequence_id`` and ``offset``.
 
     Every row is one piece and gets one place; pieces of a sequence lie one
     after the other from offset 0.  Repeated rows are packed as often as they
@@ -131,11 +131,12 @@ def pack(cut: DataFrame, key: str = "doc_id", max_len: int = MAX_LEN) -> DataFra
     cut = cut.drop("sequence_id", "offset")
     histogram = {r["length"]: r["count"] for r in cut.groupBy("length").count().collect()}
     windows = sum(histogram.values()) // RANKED_TOGETHER + 1
-    dealt = cut.withColumn("_window", F.pmod(F.xxhash64(key, "start"), F.lit(windows)))
+    # Told apart by all they hold: a key may be null or repeated with other texts.
+    dealt = cut.withColumn("_row", F.xxhash64(*cut.columns)).withColumn("_window", F.pmod("_row", F.lit(windows)))
     earlier = Window.partitionBy("length").orderBy("_window").rowsBetween(Window.unboundedPreceding, -1)
     first = (dealt.groupBy("length", "_window").agg(F.count("*").alias("_n"))
              .select("length", "_window", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_first")))
-    own = Window.partitionBy("length", "_window").orderBy(key, "start")
+    own = Window.partitionBy("length", "_window").orderBy("_row")
     ranked = (dealt.withColumn("_own", F.row_number().over(own) - 1).join(first, ["length", "_window"])
               .withColumn("_rank", F.col("_first") + F.col("_own")))
     # One row per part of a pattern: bounded by max_len, not by the corpus.
@@ -147,9 +148,13 @@ def pack(cut: DataFrame, key: str = "doc_id", max_len: int = MAX_LEN) -> DataFra
             .select(*cut.columns, "sequence_id", "offset"))
 
 
+def rank_file() -> str:
+    """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def document_packs(spark: SparkSession, base: str) -> DataFrame:
     """Every piece of the stored documents with its place, and a checksum in place of its token ids."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    cut = pieces(T.read(spark, base, "documents").select("doc_id", "text"), ranks)
+    cut = pieces(T.read(spark, base, "documents").select("doc_id", "text"), rank_file())
     cut = materialize(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
     return pack(cut).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
