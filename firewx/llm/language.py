@@ -76,7 +76,7 @@ class SuffixAutomaton:
                 to = steps[0].get(c, 0)
                 count += to == 0
             state = to
-        return count
+        return count - (state == 0)  # the phrase that an unknown last character leaves open is empty
 
 
 @lru_cache(maxsize=2)
