@@ -82,19 +82,16 @@ def repetitions(docs: DataFrame, key: str = "doc_id", seed: int = 17, weights: t
     targets = targets.withColumn("_name", name).withColumn(
         "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
     targets = targets.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-    on_cut = (F.col("before") <= F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest"))
-    cuts = (per_bucket.drop("source").join(targets, "_name")
-            .groupBy("_name", "source_size", "target", "whole")
-            .agg(F.max(F.when(on_cut, F.struct(
-                F.col("_bucket").alias("at"),
-                ((F.col("rest") - F.col("before")) / F.col("words")).alias("part")))).alias("cut")))
-
-    part = (F.when(F.col("_bucket") < F.col("cut.at"), F.col("size"))
-            .when(F.col("_bucket") == F.col("cut.at"), F.round(F.col("size") * F.col("cut.part")))
-            .otherwise(0))
-    return (sized.join(cuts, "_name")
-            .withColumn("taken", (F.col("whole") * F.col("size") + part).cast("long"))
-            .drop("_bucket", "_name", "whole", "cut"))
+    # Joined by bucket as well, so that the documents of a large source meet in many tasks.
+    part = (F.when(F.col("before") + F.col("words") <= F.col("rest"), 1.0)
+            .when(F.col("before") < F.col("rest"), (F.col("rest") - F.col("before")) / F.col("words"))
+            .otherwise(0.0))
+    cuts = per_bucket.drop("source").join(targets, "_name").select(
+        "_name", "_bucket", "source_size", "target", "whole", part.alias("part"))
+    taken = F.col("whole") * F.col("size") + F.round(F.col("size") * F.col("part"))
+    return (sized.join(cuts, ["_name", "_bucket"])
+            .withColumn("taken", taken.cast("long"))
+            .drop("_bucket", "_name", "whole", "part"))
 
 
 def mix(docs: DataFrame, key: str = "doc_id", seed: int = 17) -> DataFrame:
