@@ -13,8 +13,7 @@ per task, so the cost of a text hardly grows with its length.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -29,8 +28,10 @@ SAMPLE_CHARS = 60_000
 SAMPLE_DOCS = 200
 #: Languages with fewer labelled documents than this share of all are taken as noise in the labels.
 MIN_SHARE = 0.001
-#: Distinct words whose parse a task remembers.
-REMEMBERED = 500_000
+#: Distinct words whose parse a worker remembers; beyond them it starts anew.
+REMEMBERED = 200_000
+#: Bits for the phrases of a text under one language.
+DIGIT = 40
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -40,50 +41,75 @@ class SuffixAutomaton:
     """All substrings of a text, as a minimal automaton built one character at a time."""
 
     def __init__(self, text: str):
-        self.next: list[dict[str, int]] = [{}]
+        steps: list[dict] = [{}]
         link, length, last = [-1], [0], 0
         for c in text:
             new = len(length)
-            self.next.append({})
+            steps.append({})
             length.append(length[last] + 1)
             link.append(0)
             at = last
-            while at >= 0 and c not in self.next[at]:
-                self.next[at][c] = new
+            while at >= 0 and c not in steps[at]:
+                steps[at][c] = new
                 at = link[at]
             if at >= 0:
-                to = self.next[at][c]
+                to = steps[at][c]
                 if length[to] == length[at] + 1:
                     link[new] = to
                 else:
                     copy = len(length)
-                    self.next.append(dict(self.next[to]))
+                    steps.append(dict(steps[to]))
                     length.append(length[at] + 1)
                     link.append(link[to])
                     link[to] = link[new] = copy
-                    while at >= 0 and self.next[at].get(c) == to:
-                        self.next[at][c] = copy
+                    while at >= 0 and steps[at].get(c) == to:
+                        steps[at][c] = copy
                         at = link[at]
             last = new
+        # States point to each other from here on, which saves a lookup per letter.
+        for state in steps:
+            for c, to in state.items():
+                state[c] = steps[to]
+        self.root = steps[0]
 
     def phrases(self, word: str) -> int:
         """Longest-match phrases that ``word`` falls into; an unknown character is a phrase of its own."""
-        count, state, steps = 1, 0, self.next
+        root = state = self.root
+        count = 1
         for c in word:
-            to = steps[state].get(c)
-            if to is None:
-                count += state != 0
-                to = steps[0].get(c, 0)
-                count += to == 0
-            state = to
-        return count - (state == 0)  # the phrase that an unknown last character leaves open is empty
+            if c in state:
+                state = state[c]
+            else:
+                count += state is not root
+                if c in root:
+                    state = root[c]
+                else:
+                    count, state = count + 1, root
+        return count - (state is root)  # the phrase that an unknown last character leaves open is empty
+
+
+class Phrases(dict[str, int]):
+    """Phrases of a word under every language, as the digits of one number with :data:`DIGIT` bits each.
+
+    Words are parsed when they are first asked for.  One sum then counts a text for all languages.
+    """
+
+    def __init__(self, samples: tuple[tuple[str, str], ...]):
+        self.automata = [SuffixAutomaton(sample) for _, sample in samples]
+
+    def __missing__(self, word: str) -> int:
+        self[word] = code = sum(a.phrases(f" {word} ") << i * DIGIT for i, a in enumerate(self.automata))
+        return code
+
+    def totals(self, words: list[str]) -> list[int]:
+        if len(self) > REMEMBERED:
+            self.clear()
+        total = sum(map(self.__getitem__, words))
+        return [total >> i * DIGIT & (1 << DIGIT) - 1 for i in range(len(self.automata))]
 
 
-@lru_cache(maxsize=2)
-def _parser(samples: tuple[tuple[str, str], ...]) -> Callable[[str], tuple[int, ...]]:
-    """Phrases of a word per language, remembered; built once in each Python worker."""
-    automata = [SuffixAutomaton(sample) for _, sample in samples]
-    return lru_cache(maxsize=REMEMBERED)(lambda word: tuple(a.phrases(f" {word} ") for a in automata))
+#: Built once in each Python worker.
+_phrases = lru_cache(maxsize=1)(Phrases)
 
 
 def classify(text: str, samples: tuple[tuple[str, str], ...]) -> tuple[str, float]:
@@ -91,13 +117,10 @@ def classify(text: str, samples: tuple[tuple[str, str], ...]) -> tuple[str, floa
 
     A text without a letter is :data:`UNKNOWN` with score 0; ties go to the first language.
     """
-    words = Counter(LETTERS.findall(text.lower()))
+    words = LETTERS.findall(text.lower())
     if not words or not samples:
         return UNKNOWN, 0.0
-    parse, totals = _parser(samples), [0] * len(samples)
-    for word, n in words.items():
-        for i, phrases in enumerate(parse(word)):
-            totals[i] += n * phrases
+    totals = _phrases(samples).totals(words)
     best = min(range(len(totals)), key=totals.__getitem__)
     second = min((x for i, x in enumerate(totals) if i != best), default=2 * totals[best])
     return samples[best][0], 1 - totals[best] / second
