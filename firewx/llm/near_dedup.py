@@ -3,9 +3,14 @@
 Each permutation of the shingles gives two signature values, its smallest and its
 largest hash, so a signature costs half the usual hash evaluations.  Documents
 that agree on a band of values may be similar; everything such agreements connect
-is one loose group.  Within a loose group the full shingle sets are compared, block
-by block, so that a group of any size is spread over tasks of a bounded size.  A
-task hands on the links that join its documents, never all similar pairs.
+is one loose group.  Loose groups are cut into blocks of a bounded size, and the full
+shingle sets of a block are compared in one task, which hands on the links that
+join its documents, never all similar pairs.
+
+Every block first meets only the first one of its group.  That joins a large group of
+true copies as a whole, at a cost that grows with its size and not with its square.  Blocks meet
+each other only for what is still open then: documents that agree on a band but
+are in different components.
 
 Documents with equal shingle sets are one node from the start, so exact copies
 cost nothing however many there are.
@@ -18,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firewx.llm import text as T
@@ -35,8 +40,9 @@ PERMUTATIONS = 64
 #: Values that must agree, in one band of the signature, to bring documents together.  With 25
 #: bands of 5, a pair at a similarity of 0.8 is missed once in 20,000 times, at 0.85 once in two million.
 BAND = 5
-#: Shingles in a block of documents that are compared at once.
-BLOCK = 200_000
+#: Shingles in a block of documents that are compared at once, and what a shorter document counts for at least.
+BLOCK = 50_000
+LEAST_COUNTED = 64
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, (PERMUTATIONS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BANDS = 2 * PERMUTATIONS // BAND
@@ -44,8 +50,12 @@ _BANDS = 2 * PERMUTATIONS // BAND
 
 def signature(hashes: np.ndarray) -> np.ndarray:
     """Smallest hashes under each permutation, then the largest ones."""
-    parts = [hashes[i:i + 10_000] * _MULTIPLIERS for i in range(0, len(hashes), 10_000)]
-    return np.concatenate([np.min([p.min(axis=1) for p in parts], axis=0), np.max([p.max(axis=1) for p in parts], axis=0)])
+    least, most = np.full(PERMUTATIONS, np.uint64(-1 % (1 << 64))), np.zeros(PERMUTATIONS, np.uint64)
+    for i in range(0, len(hashes), 4096):
+        part = hashes[i:i + 4096] * _MULTIPLIERS
+        np.minimum(least, part.min(axis=1), out=least)
+        np.maximum(most, part.max(axis=1), out=most)
+    return np.concatenate([least, most])
 
 
 def bands(hashes: np.ndarray) -> np.ndarray:
@@ -140,6 +150,26 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, key: str, text: str, words: i
     return rows.mapInPandas(read, f"{fields}, set binary")
 
 
+def _loose(members: DataFrame) -> DataFrame:
+    """``(node, component)``: nodes of ``members`` (node, band) that bands connect."""
+    hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
+    return components(members.join(hubs, "band").select(F.col("hub").alias("a"), F.col("node").alias("b")))
+
+
+def _in_blocks(loose: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``loose`` with the key of each node, its block and the number of ``blocks`` of its component."""
+    sized = loose.join(nodes.select("node", "key", "n"), "node")
+    blocks = sized.groupBy("component").agg(F.ceil(F.sum(F.greatest("n", F.lit(LEAST_COUNTED))) / BLOCK).cast("int").alias("blocks"))
+    return sized.join(blocks, "component").select(
+        "key", "node", "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
+
+
+def _meeting(others: Column) -> Column:
+    """Names of the pairs of blocks in which a row's block meets the blocks ``others``."""
+    return F.transform(others, lambda other: F.concat(
+        F.col("component"), F.encode(F.concat_ws(":", F.least("block", other), F.greatest("block", other)), "utf-8")))
+
+
 def groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
            percent: int = PERCENT) -> DataFrame:
     """``(key, n_shingles, component_id, kept)`` per row of ``docs``.
@@ -156,20 +186,23 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int
         F.min("key").alias("key"), F.max("n_shingles").alias("n"), F.first("bands").alias("bands"))
     nodes = materialize(nodes, "nodes")
 
-    members = nodes.select("node", F.explode("bands").alias("band"))
-    hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    loose = components(members.join(hubs, "band").select(F.col("hub").alias("a"), F.col("node").alias("b")))
+    def links(blocked: DataFrame, others: Column) -> DataFrame:
+        sets = _full_sets(docs, blocked, key, text, words)
+        return _confirmed(sets.select("node", "set", F.explode(_meeting(others)).alias("pair")), percent)
 
-    sized = loose.join(nodes.select("node", "key", "n"), "node")
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
-    wanted = sized.join(blocks, "component").select(
-        "key", "node", "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
-    sets = _full_sets(docs, wanted, key, text, words)
-    # Every block meets every other one, and itself on the way.
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.concat(
-        F.col("component"), F.encode(F.concat_ws(":", F.least("block", other), F.greatest("block", other)), "utf-8")))
-    links = _confirmed(sets.select("node", "set", F.explode(pairs).alias("pair")), percent)
-    joined = components(links)
+    members = nodes.select("node", F.explode("bands").alias("band"))
+    blocked = materialize(_in_blocks(_loose(members), nodes), "blocks")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    first = materialize(links(blocked, F.when(F.col("block") == 0, every).otherwise(F.array(F.lit(0)))), "links")
+    joined = components(first)
+
+    label = F.coalesce("component", "node")
+    large = blocked.where("blocks > 1").select("node").join(joined, "node", "left").select("node", label.alias("component"))
+    placed = members.join(large, "node")
+    open_bands = placed.groupBy("band").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
+    rest = materialize(placed.join(open_bands, "band").select("node", "band"), "open")
+    if not rest.isEmpty():
+        joined = components(first.union(links(_in_blocks(_loose(rest), nodes), every)))
 
     joined = nodes.select("node", "key").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = joined.groupBy("component").agg(F.min("key").alias("component_id"))

@@ -8,6 +8,7 @@ every word at once.  Different shingles share a hash with a chance of 2^-64 a pa
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +23,11 @@ _VALUE = np.random.default_rng(3).integers(0, 1 << 64, 256, dtype=np.uint64)
 _VALUE[ord("A"):ord("Z") + 1] = _VALUE[ord("a"):ord("z") + 1]
 
 
+_NEXT_SPACE = re.compile(rb"[\x20\x09-\x0D]|\Z")
+#: Bytes hashed at once; a longer text is cut at white space, so that memory stays small.
+_PART = 1 << 18
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """``x`` with its bits well spread."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -37,6 +43,17 @@ def _powers(base: int, bits: int) -> np.ndarray:
 
 def words(text: bytes) -> np.ndarray:
     """A hash of every word, in order."""
+    if len(text) <= _PART:
+        return _words(text)
+    parts, at = [], 0
+    while at < len(text):
+        end = _NEXT_SPACE.search(text, min(at + _PART, len(text))).start()
+        parts.append(_words(text[at:end]))
+        at = end
+    return np.concatenate(parts)
+
+
+def _words(text: bytes) -> np.ndarray:
     raw = np.frombuffer(text, np.uint8)
     edges = np.flatnonzero(np.diff(np.concatenate([[True], _SPACE[raw], [True]])))
     starts, ends = edges[::2], edges[1::2]
