@@ -95,7 +95,8 @@ class Phrases(dict[str, int]):
     """
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
-        self.automata = [SuffixAutomaton(sample) for _, sample in samples]
+        # Words are parsed one by one, so a word that the sample repeats would only take memory.
+        self.automata = [SuffixAutomaton(f" {' '.join(dict.fromkeys(sample.split()))} ") for _, sample in samples]
 
     def __missing__(self, word: str) -> int:
         self[word] = code = sum(a.phrases(f" {word} ") << i * DIGIT for i, a in enumerate(self.automata))
