@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-STATION_COLUMNS = ["station_id", "name", "country", "lon", "lat", "timezone", "elevation_m", "updated_at"]
 _VALUE_COLUMNS = ["name", "country", "lon", "lat", "timezone", "elevation_m"]
 
 

@@ -66,10 +66,6 @@ def with_predecessor(df: DataFrame, key: str, order: Sequence[str], carry: Seque
     return out if keep_bucket else out.drop("_bucket")
 
 
-#: Levels ranked for "peak level" reports.
-LEVEL_RANK = {"High": 1, "Very-High": 2, "Extreme": 3}
-
-
 def _is_alert(level: Column, levels: Sequence[str]) -> Column:
     return F.coalesce(level.isin(list(levels)), F.lit(False))
 
@@ -182,8 +178,9 @@ def sessions(records: DataFrame, gap_seconds: int = 7200, levels: Sequence[str]
     seq = with_predecessor(records, "station_id", ["dt"], ["dt"], "dt", bucket_seconds, keep_bucket=True)
     start = ~F.col("prev_exists") | ((F.col("dt") - F.col("prev_dt")) > F.lit(gap_seconds))
     seq = seq.withColumn("_marker", F.when(start, F.col("dt")))
+    # By range: of rows with one ``dt`` any can carry the marker, and all belong to the session it starts.
     w = (Window.partitionBy("station_id", "_bucket").orderBy("dt")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     seq = seq.withColumn("_sess_in", F.max("_marker").over(w))
     summary = seq.groupBy("station_id", "_bucket").agg(F.max("_marker").alias("_last"))
     summary = summary.withColumn(

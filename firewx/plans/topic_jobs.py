@@ -109,8 +109,12 @@ def backfill_rows(topic: DataFrame) -> DataFrame:
 
 
 def write_backfill(rows: DataFrame, path: str) -> None:
-    """Write the scored table partitioned by ``event_date``; a rerun replaces it, never doubles it."""
-    (rows.repartition("event_date").write.mode("overwrite").partitionBy("event_date")
+    """Write the scored table partitioned by ``event_date``; a rerun replaces it, never doubles it.
+
+    Rows of a date are brought together for few files, and a date with very many
+    rows, or very many rows without a date, is still split over tasks.
+    """
+    (rows.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
      .parquet(path))
 
 
@@ -265,14 +269,3 @@ def scored_readings(topic: DataFrame) -> DataFrame:
         extra=[F.col("data.id").alias("id"), F.col("data.dt").alias("dt"), F.col("data.name").alias("name"),
                scoring.temp("data").alias("temp"), scoring.rain_1h("data").alias("rain_1h"),
                scoring.wind_speed("data").alias("wind_speed")])
-
-
-def latest_level_rows(scored_rows: DataFrame) -> DataFrame:
-    """One row per station: the record with the greatest ``dt`` (ties: earliest arrival), with its level."""
-    cols = ["dt", "partition", "offset", "name", "fwi_level"]
-    order = F.struct(F.col("dt"), -F.unix_micros("timestamp"), -F.col("partition"), -F.col("offset"))
-    g = (scored_rows.filter(F.col("id").isNotNull() & F.col("dt").isNotNull())
-         .groupBy(F.col("id").alias("station_id"))
-         .agg(F.max_by(F.struct(*cols), order).alias("_v")))
-    return g.select("station_id", *[F.col("_v")[c].alias(c) for c in cols])
-

@@ -60,24 +60,6 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
-#: Score appended to each record: the index narrowed to float and its level.
-SCORE_SCHEMA = T.StructType([
-    T.StructField("fwi", T.FloatType()),
-    T.StructField("fwi_level", T.StringType()),
-])
-
-#: Station registry export.
-STATION_SCHEMA = T.StructType([
-    T.StructField("station_id", T.LongType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("country", T.StringType()),
-    T.StructField("lon", T.FloatType()),
-    T.StructField("lat", T.FloatType()),
-    T.StructField("timezone", T.IntegerType()),
-    T.StructField("elevation_m", T.IntegerType()),
-    T.StructField("updated_at", T.TimestampType()),
-])
-
 #: Danger levels from lowest to highest, with the upper (exclusive) index limit
 #: of each band; the last band is open and also takes NaN.
 LEVEL_BANDS = [

@@ -43,13 +43,15 @@ def work_root(spark: SparkSession) -> str:
 
     Returns ``spark.checkpoint.dir`` when the session names one (or the
     folder set with ``setCheckpointDir``).  Otherwise a new local folder is
-    created and registered as the checkpoint folder, which is only meant for
-    local runs.
+    created and registered as the checkpoint folder; on a cluster, whose
+    machines do not share local folders, that is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("spark.checkpoint.dir is not set: on a cluster it has to name a folder that all machines share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="firewx-"))
     return sc.getCheckpointDir().rstrip("/")
 

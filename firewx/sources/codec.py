@@ -105,17 +105,7 @@ def _single_value(text: Column) -> Column:
     return F.size(F.from_json(wrapped, T.ArrayType(T.StructType([])), {"allowSingleQuotes": "false"})) == 2
 
 
-def decode_payload(value: Column) -> Column:
-    """Decode payload bytes into ``struct<malformed: boolean, data: observation>``.
-
-    ``data`` is null for null, empty and malformed payloads; ``malformed`` is
-    true only for payloads that carry something but do not decode.
-    """
-    text = value.cast("string")
-    return _decode_parsed(value, text, _parse_object(text, _PARSE_SCHEMA))
-
-
-def _decode_ok(value: Column, text: Column, parsed: Column) -> Column:
+def _decode_ok(text: Column, parsed: Column) -> Column:
     """True when a present payload decodes by the rule of this module."""
     weather = parsed["weather"]
     strings_ok = (
@@ -177,13 +167,6 @@ def _observation(parsed: Column) -> Column:
     return F.struct(*fields).cast(OBSERVATION_SCHEMA)
 
 
-def _decode_parsed(value: Column, text: Column, parsed: Column) -> Column:
-    present = _present(value)
-    ok = _decode_ok(value, text, parsed)
-    data = F.when(present & ok, _observation(parsed))
-    return F.struct((present & ~ok).alias("malformed"), data.alias("data"))
-
-
 def _once(*cols: Column) -> Column:
     """A one-row generator over ``cols``.
 
@@ -210,7 +193,7 @@ def decode_records(df: DataFrame, value_col: str = "value", keep: list[str] | No
     parsed = df.select(*keep, _once(_present(F.col(value_col)).alias("_present"), text.alias("_t"),
                                     _parse_object(text, _PARSE_SCHEMA).alias("_p")))
     checked = parsed.select(*keep, "_present", "_p", _once(
-        _decode_ok(F.lit(None), F.col("_t"), F.col("_p")).alias("_ok")))
+        _decode_ok(F.col("_t"), F.col("_p")).alias("_ok")))
     ok = F.col("_present") & F.col("_ok")
     return checked.select(*keep, (F.col("_present") & ~F.col("_ok")).alias("malformed"),
                           F.when(ok, _observation(F.col("_p"))).alias("data"))

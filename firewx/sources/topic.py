@@ -53,22 +53,6 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replay_stored(spark: SparkSession, folder: str, glob: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stored topic records arriving as Parquet files in ``folder``, as a stream.
-
-    A file stream lists a folder, so a single stored file is selected with
-    ``glob`` (a ``pathGlobFilter``).  Each new file is read once; the source
-    keeps track of seen files in the query's checkpoint.
-    """
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
-
-
 def payloads(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Only the payload bytes of each record (plus ``keep`` columns to identify it)."""
     keep = keep if keep is not None else ["partition", "offset"]

@@ -19,12 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firewx.operators import scoring
-from firewx.plans import records, topic_jobs
+from firewx.plans import landing_jobs, records, topic_jobs
 from firewx.schema import ALERT_LEVELS
 from firewx.sources import codec
 from firewx.streaming import landing, runner, stateful
 
 OBSERVATION_KEYS = ["partition", "offset"]
+#: Sink formats that leave a table to read; others, such as ``console``, return no rows.
+FILE_SINKS = ("parquet", "orc")
+
+
+def _topic(spark: SparkSession, base: str, source: DataFrame | None) -> DataFrame:
+    return source if source is not None else runner.topic_table(spark, base)
 
 
 # ---------------------------------------------------------------- stream steps
@@ -61,49 +67,56 @@ def alert_events(topic: DataFrame, alert_levels: Sequence[str] = ALERT_LEVELS) -
 # ------------------------------------------------------- append-only feeds
 
 def _append(spark: SparkSession, df: DataFrame, label: str, folder: str | None, checkpoint: str | None,
-            trigger: dict | None) -> DataFrame:
-    out, ckpt = runner.work(spark, label)
-    folder, checkpoint = folder or out, checkpoint or ckpt
-    runner.append_to_folder(df, folder, checkpoint, trigger)
-    return spark.read.parquet(folder)
+            trigger: dict | None, sink: str = "parquet") -> DataFrame:
+    folder, checkpoint = runner.places(spark, label, folder, checkpoint)
+    runner.append_to_folder(df, folder, checkpoint, trigger, sink=sink)
+    if sink in FILE_SINKS:
+        return spark.read.schema(df.schema).format(sink).load(folder)
+    return spark.createDataFrame([], df.schema)  # nothing to read back
 
 
-def topic_scan(spark: SparkSession, base: str, folder: str | None = None, checkpoint: str | None = None,
-               trigger: dict | None = None) -> DataFrame:
+def topic_scan(spark: SparkSession, base: str, source: DataFrame | None = None,
+               folder: str | None = None, checkpoint: str | None = None, trigger: dict | None = None,
+               sink: str = "parquet") -> DataFrame:
     """Every topic record delivered unchanged, seven envelope columns, written to a folder."""
-    src = runner.stored_topic(spark, base)
-    return _append(spark, src, "topic-scan", folder, checkpoint, trigger)
+    src = _topic(spark, base, source)
+    return _append(spark, src, "topic-scan", folder, checkpoint, trigger, sink)
 
 
-def stream_observations(spark: SparkSession, base: str, folder: str | None = None,
-                        checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
+def stream_observations(spark: SparkSession, base: str, source: DataFrame | None = None,
+                        folder: str | None = None, checkpoint: str | None = None, trigger: dict | None = None,
+                        sink: str = "parquet") -> DataFrame:
     """The full observation feed, bad records included, written once per record."""
-    feed = observation_feed(runner.stored_topic(spark, base))
-    return _append(spark, feed, "observations", folder, checkpoint, trigger)
+    feed = observation_feed(_topic(spark, base, source))
+    return _append(spark, feed, "observations", folder, checkpoint, trigger, sink)
 
 
-def stream_levels(spark: SparkSession, base: str, folder: str | None = None,
-                  checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
+def stream_levels(spark: SparkSession, base: str, source: DataFrame | None = None,
+                  folder: str | None = None, checkpoint: str | None = None, trigger: dict | None = None,
+                  sink: str = "parquet") -> DataFrame:
     """The level feed: station name and level of every record."""
-    feed = level_feed(runner.stored_topic(spark, base))
-    return _append(spark, feed, "levels", folder, checkpoint, trigger)
+    feed = level_feed(_topic(spark, base, source))
+    return _append(spark, feed, "levels", folder, checkpoint, trigger, sink)
 
 
 def stream_alerts(spark: SparkSession, base: str, alert_levels: Sequence[str] = ALERT_LEVELS,
-                  folder: str | None = None, checkpoint: str | None = None,
-                  trigger: dict | None = None) -> DataFrame:
+                  source: DataFrame | None = None,
+                  folder: str | None = None, checkpoint: str | None = None, trigger: dict | None = None,
+                  sink: str = "parquet") -> DataFrame:
     """The alert feed: each alerting record exactly once."""
-    feed = alert_feed(runner.stored_topic(spark, base), alert_levels)
-    return _append(spark, feed, "alerts", folder, checkpoint, trigger)
+    feed = alert_feed(_topic(spark, base, source), alert_levels)
+    return _append(spark, feed, "alerts", folder, checkpoint, trigger, sink)
 
 
 def stream_alerts_deduped(spark: SparkSession, base: str, within_seconds: int = 600,
-                          alert_levels: Sequence[str] = ALERT_LEVELS, folder: str | None = None,
-                          checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
+                          alert_levels: Sequence[str] = ALERT_LEVELS, source: DataFrame | None = None,
+                          folder: str | None = None, checkpoint: str | None = None,
+                          trigger: dict | None = None) -> DataFrame:
     """The alert feed without producer re-sends that follow an identical payload within ``within_seconds``."""
-    src = runner.stored_topic(spark, base).select("partition", "offset", "timestamp", "value")
-    feed = stateful.alerts_without_recent_copies(src, within_seconds, alert_levels)
-    return _append(spark, feed, "alerts-deduped", folder, checkpoint, trigger)
+    src = _topic(spark, base, source).select("partition", "offset", "timestamp", "value")
+    folder, checkpoint = runner.places(spark, "alerts-deduped", folder, checkpoint)
+    stateful.run_deduped_alerts(src, folder, checkpoint, within_seconds, alert_levels, trigger)
+    return runner.read_batches(spark, f"{folder}/alerts").drop(runner.BATCH_COL)
 
 
 # ---------------------------------------------------------- multi-feed job
@@ -145,11 +158,12 @@ def run_fanout(topic: DataFrame, folders: dict[str, str], checkpoint: str, trigg
 
 
 def stream_fanout(spark: SparkSession, base: str, alert_levels: Sequence[str] = ALERT_LEVELS,
-                  trigger: dict | None = None) -> DataFrame:
+                  source: DataFrame | None = None, folder: str | None = None,
+                  checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Run the three-feed job and list ``feed, partition, offset`` of every row it wrote."""
-    root, ckpt = runner.work(spark, "fanout")
+    root, ckpt = runner.places(spark, "fanout", folder, checkpoint)
     folders = {feed: f"{root}/{feed}" for feed in FEEDS}
-    run_fanout(runner.stored_topic(spark, base), folders, ckpt, trigger, alert_levels)
+    run_fanout(_topic(spark, base, source), folders, ckpt, trigger, alert_levels)
     parts = [spark.read.parquet(folders[feed]).select(F.lit(feed).alias("feed"), "partition", "offset")
              for feed in FEEDS]
     out = parts[0]
@@ -179,9 +193,10 @@ def incremental_levels(spark: SparkSession, source: DataFrame, folder: str, chec
 # ---------------------------------------------------- windowed aggregations
 
 def _update_table(spark: SparkSession, agg: DataFrame, key: Sequence[str], columns: Sequence[str],
-                  label: str, trigger: dict | None) -> DataFrame:
+                  label: str, folder: str | None,
+                  checkpoint: str | None, trigger: dict | None) -> DataFrame:
     """Run an update-mode aggregation into a keyed table and return the merged table."""
-    folder, ckpt = runner.work(spark, label)
+    folder, ckpt = runner.places(spark, label, folder, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         runner.write_batch(batch, folder, batch_id)
@@ -206,10 +221,11 @@ def sliding_counts(alerts: DataFrame, length: str = "1 hour", slide: str = "15 m
 
 
 def sliding_alert_counts(spark: SparkSession, base: str, length: str = "1 hour", slide: str = "15 minutes",
-                         trigger: dict | None = None) -> DataFrame:
+                         source: DataFrame | None = None, folder: str | None = None,
+                         checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Alert counts per station over one-hour windows sliding every fifteen minutes, as a keyed table."""
-    agg = sliding_counts(alert_events(runner.stored_topic(spark, base)), length, slide)
-    return _update_table(spark, agg, ["station_id", "window_start"], ["alerts"], "sliding", trigger)
+    agg = sliding_counts(alert_events(_topic(spark, base, source)), length, slide)
+    return _update_table(spark, agg, ["station_id", "window_start"], ["alerts"], "sliding", folder, checkpoint, trigger)
 
 
 def hourly_level_counts(topic: DataFrame) -> DataFrame:
@@ -221,10 +237,11 @@ def hourly_level_counts(topic: DataFrame) -> DataFrame:
     return g.select(F.col("w.start").alias("window_start"), "fwi_level", "records")
 
 
-def level_counts_by_hour(spark: SparkSession, base: str, trigger: dict | None = None) -> DataFrame:
+def level_counts_by_hour(spark: SparkSession, base: str, source: DataFrame | None = None, folder: str | None = None,
+                         checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Record counts per event hour and level, as a keyed table updated as windows change."""
-    agg = hourly_level_counts(runner.stored_topic(spark, base))
-    return _update_table(spark, agg, ["window_start", "fwi_level"], ["records"], "hourly-levels", trigger)
+    agg = hourly_level_counts(_topic(spark, base, source))
+    return _update_table(spark, agg, ["window_start", "fwi_level"], ["records"], "hourly-levels", folder, checkpoint, trigger)
 
 
 def watermarked_counts(alerts: DataFrame, length: str = "1 hour", lateness: str = "2 hours") -> DataFrame:
@@ -241,17 +258,19 @@ def watermarked_counts(alerts: DataFrame, length: str = "1 hour", lateness: str
 
 
 def watermarked_alert_counts(spark: SparkSession, base: str, length: str = "1 hour",
-                             lateness: str = "2 hours", trigger: dict | None = None) -> DataFrame:
+                             lateness: str = "2 hours", source: DataFrame | None = None, folder: str | None = None,
+                             checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Closed hourly alert windows per station (append mode: a window is final when written)."""
-    agg = watermarked_counts(alert_events(runner.stored_topic(spark, base)), length, lateness)
-    return _append(spark, agg, "watermarked", None, None, trigger)
+    agg = watermarked_counts(alert_events(_topic(spark, base, source)), length, lateness)
+    return _append(spark, agg, "watermarked", folder, checkpoint, trigger)
 
 
 # ------------------------------------------------------------ keyed tables
 
-def _merge_table(spark: SparkSession, rows: DataFrame, merge, label: str, trigger: dict | None) -> DataFrame:
+def _merge_table(spark: SparkSession, rows: DataFrame, merge, label: str, folder: str | None,
+                 checkpoint: str | None, trigger: dict | None) -> DataFrame:
     """Write each micro-batch's per-key partial rows (idempotently) and return the merged table."""
-    folder, ckpt = runner.work(spark, label)
+    folder, ckpt = runner.places(spark, label, folder, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         runner.write_batch(merge(batch), folder, batch_id)
@@ -281,9 +300,10 @@ def merge_by_event(rows: DataFrame) -> DataFrame:
     return g.select("station_id", "dt", *[F.col("_v")[c].alias(c) for c in cols], "versions")
 
 
-def upsert_observations_by_event(spark: SparkSession, base: str, trigger: dict | None = None) -> DataFrame:
+def upsert_observations_by_event(spark: SparkSession, base: str, source: DataFrame | None = None, folder: str | None = None,
+                                 checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
     """The event-keyed observation table after streaming the whole topic through the upsert."""
-    table = _merge_table(spark, _event_rows(runner.stored_topic(spark, base)), merge_by_event, "upsert", trigger)
+    table = _merge_table(spark, _event_rows(_topic(spark, base, source)), merge_by_event, "upsert", folder, checkpoint, trigger)
     return table.select("station_id", "dt", "partition", "offset", "name", "temp", "rain_1h", "wind_speed",
                         "fwi", "fwi_level", "versions")
 
@@ -296,48 +316,50 @@ def merge_latest_level(rows: DataFrame) -> DataFrame:
     return g.select("station_id", *[F.col("_v")[c].alias(c) for c in cols])
 
 
-def latest_level_per_station(spark: SparkSession, base: str, trigger: dict | None = None) -> DataFrame:
+def latest_level_per_station(spark: SparkSession, base: str, source: DataFrame | None = None, folder: str | None = None,
+                             checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Each station's latest observation and level, upserted as records stream in."""
-    s = records.scored(runner.stored_topic(spark, base), ["partition", "offset", "timestamp"])
+    s = records.scored(_topic(spark, base, source), ["partition", "offset", "timestamp"])
     rows = s.filter(F.col("id").isNotNull() & F.col("dt").isNotNull()).select(
         F.col("id").alias("station_id"), "dt", "timestamp", "partition", "offset", "name", "fwi_level")
-    table = _merge_table(spark, rows, merge_latest_level, "latest-level", trigger)
+    table = _merge_table(spark, rows, merge_latest_level, "latest-level", folder, checkpoint, trigger)
     return table.select("station_id", "dt", "partition", "offset", "name", "fwi_level")
 
 
 # --------------------------------------------------------- stateful episodes
 
 def stream_alert_episodes(spark: SparkSession, base: str, idle: str = "6 hours",
-                          trigger: dict | None = None) -> DataFrame:
+                          source: DataFrame | None = None, folder: str | None = None,
+                          checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Closed alert episodes per station, opened and closed as records arrive."""
-    s = records.scored(runner.stored_topic(spark, base), ["partition", "offset", "timestamp"])
+    s = records.scored(_topic(spark, base, source), ["partition", "offset", "timestamp"])
     rows = s.filter(F.col("id").isNotNull() & F.col("dt").isNotNull() & F.col("fwi_level").isNotNull()).select(
         F.col("id").alias("station_id"), "dt", "timestamp", "partition", "offset", "fwi_level")
     episodes = stateful.episodes(rows, idle)
-    return _append(spark, episodes, "episodes", None, None, trigger)
+    return _append(spark, episodes, "episodes", folder, checkpoint, trigger)
 
 
 # ------------------------------------------------------------ landing folder
 
-def ingest_landed_files(spark: SparkSession, pattern: str, file_name=None, trigger: dict | None = None,
-                        folder: str | None = None) -> DataFrame:
+def ingest_landed_files(spark: SparkSession, pattern: str, file_name=None, folder: str | None = None,
+                        checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Ingest landing-folder files matching ``pattern`` into the observation table and a quarantine.
 
+    With the same folder and checkpoint a later run reads only files that are new.
     Returns the ingested lines with their flag and a few decoded fields; the
     full table (13 observation fields) is under ``<folder>/table`` and the
     undecodable lines under ``<folder>/quarantine``.
     """
     lines = landing.landed_files(spark, pattern, file_name)
-    out, ckpt = runner.work(spark, "landing")
-    folder = folder or out
-    landing.run_ingest(lines, f"{folder}/table", f"{folder}/quarantine", ckpt, trigger)
+    folder, checkpoint = runner.places(spark, "landing", folder, checkpoint)
+    landing.run_ingest(lines, f"{folder}/table", f"{folder}/quarantine", checkpoint, trigger)
     table = spark.read.parquet(f"{folder}/table")
     return table.select("file_name", "line_no", "malformed", "id", "name", "dt", F.col("main.temp").alias("temp"))
 
 
 def file_stream_alerts(spark: SparkSession, pattern: str, file_name=None,
-                       alert_levels: Sequence[str] = ALERT_LEVELS, trigger: dict | None = None) -> DataFrame:
+                       alert_levels: Sequence[str] = ALERT_LEVELS, folder: str | None = None,
+                       checkpoint: str | None = None, trigger: dict | None = None, sink: str = "parquet") -> DataFrame:
     """Fire alerts from landing-folder files matching ``pattern``, as a file stream."""
-    out, ckpt = runner.work(spark, "file-alerts")
-    landing.run_alerts(landing.landed_files(spark, pattern, file_name), out, ckpt, trigger, alert_levels)
-    return spark.read.parquet(out)
+    feed = landing_jobs.line_alerts(landing.landed_files(spark, pattern, file_name), alert_levels)
+    return _append(spark, feed, "file-alerts", folder, checkpoint, trigger, sink)

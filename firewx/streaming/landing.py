@@ -52,10 +52,3 @@ def run_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
     writer = lines.writeStream.foreachBatch(
         runner.feeds_writer({"table": table, "quarantine": quarantine}, build, landing_jobs.decode_lines))
     runner.run(writer, checkpoint, trigger)
-
-
-def run_alerts(lines: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None,
-               alert_levels=None) -> None:
-    """Write the fire alerts of landed lines to ``folder`` through the exactly-once file sink."""
-    feed = landing_jobs.line_alerts(lines) if alert_levels is None else landing_jobs.line_alerts(lines, alert_levels)
-    runner.append_to_folder(feed, folder, checkpoint, trigger)

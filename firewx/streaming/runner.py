@@ -12,8 +12,7 @@ Three sink shapes cover every feed of the package:
 * **Keyed tables** (upserts, windowed counts in update mode) are kept as
   merge-on-read tables: each micro-batch writes its rows for the keys it
   touched to ``batch_id=n`` (idempotent as above), and the table is read by
-  keeping, per key, the row of the latest batch (or by re-combining partial
-  aggregates).  Reading is one aggregation keyed by the table key, so the
+  keeping, per key, the row of the latest batch (or by merging partial rows).  Reading is one aggregation keyed by the table key, so the
   merge is distributed like any other.
 
 The checkpoint folder of a query must be on shared storage; by default it is
@@ -25,7 +24,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -37,21 +36,25 @@ AVAILABLE_NOW = {"availableNow": True}
 BATCH_COL = "batch_id"
 
 
-def stored_topic(spark: SparkSession, folder: str, glob: str | None = "weather_topic.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stored topic records (Parquet files with the envelope columns) arriving in ``folder``, as a stream.
+def stored_topic(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Topic records (Parquet files with the envelope columns) arriving in ``folder``, as a stream.
 
-    The live equivalent is :func:`firewx.sources.topic.subscribe`; both give
-    the same seven columns, so every job below runs on either.
+    ``folder`` may be a pattern.  The live equivalent is
+    :func:`firewx.sources.topic.subscribe`; both give the same seven columns, so
+    every job below runs on either.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
+def topic_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored topic in ``base`` as a stream, whether it is one file or a folder of part files."""
+    # A stream lists folders; written as a pattern, the name also matches a single file.
+    return stored_topic(spark, f"{base}/weather_topic.parque[t]")
+
+
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
           name: str | None = None) -> StreamingQuery:
     """Start a query with its checkpoint and trigger (default: every available record, then stop)."""
@@ -88,15 +91,21 @@ def run_batches(writer: DataStreamWriter, checkpoint: str, batches: int, trigger
         raise q.exception()
 
 
-def append_to_folder(df: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None,
-                     partition_by: Sequence[str] = ()) -> None:
-    """Append a stream to a Parquet folder through the exactly-once file sink and wait for it."""
-    writer = df.writeStream.format("parquet").option("path", folder).outputMode("append")
+def append(df: DataFrame, checkpoint: str, sink: str = "parquet", trigger: dict | None = None,
+           partition_by: Sequence[str] = (), **options: str) -> None:
+    """Append a stream to a sink of the format ``sink`` (``console`` included) and wait for it."""
+    writer = df.writeStream.format(sink).options(**options).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     run(writer, checkpoint, trigger)
 
 
+def append_to_folder(df: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None,
+                     partition_by: Sequence[str] = (), sink: str = "parquet") -> None:
+    """Append a stream to a folder through the exactly-once file sink and wait for it."""
+    append(df, checkpoint, sink, trigger, partition_by, path=folder)
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``folder/batch_id=<n>``, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(f"{folder}/{BATCH_COL}={batch_id}")
@@ -136,9 +145,15 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], columns: Sequence[str])
     return g.select(*key, *[F.col("_v")[c].alias(c) for c in columns])
 
 
-def combine_per_key(rows: DataFrame, key: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    """The merge of a table of partial aggregates: the partials of every batch combined per key."""
-    return rows.groupBy(*key).agg(*aggs)
+def places(spark: SparkSession, label: str, folder: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """The output and checkpoint folders of a job: the given pair, or fresh ones if neither is given.
+
+    A checkpoint knows which records its folder holds.  With only one of the two a job
+    would skip records or repeat them, so that is an error.
+    """
+    if (folder is None) != (checkpoint is None):
+        raise ValueError("an output folder and its checkpoint belong together: give both or neither")
+    return (folder, checkpoint) if folder else work(spark, label)
 
 
 def work(spark: SparkSession, label: str) -> tuple[str, str]:

@@ -1,15 +1,14 @@
-"""Stateful streaming operators: alert episodes and re-send suppression.
+"""Streaming operators that remember: alert episodes and re-send suppression.
 
-Both keep a small state per key with ``applyInPandasWithState``: one open
-episode per station, or the recent arrival times of one payload.  Each key's
-rows of a micro-batch arrive as one pandas frame and are processed with
-vectorised NumPy steps; the state is bounded per key and expires through an
-event-time timeout, so it does not grow with the length of the stream.
+Episodes keep one open episode per station as state, which expires through an
+event-time timeout.  Re-sends are found with windows over a micro-batch and the
+recent alerts of earlier ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -20,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from firewx.operators import dedupe, scoring
 from firewx.plans import records
 from firewx.schema import ALERT_LEVELS
+from firewx.streaming import runner
 
 # ------------------------------------------------------------------ episodes
 
@@ -50,36 +50,25 @@ def _episode_step(idle_ms: int):
         rank = pdf["fwi_level"].map(_RANK).fillna(0).to_numpy(dtype=np.int64)
         alert = rank > 0
         carried = state.get if state.exists else None
-        before = np.concatenate([[carried is not None], alert[:-1]])
-        starts = alert & ~before
-        seg = np.cumsum(starts)
         out = []
-        current = carried
-        closed_at_end = not alert[-1]
-        rows = pdf[alert].assign(_seg=seg[alert], _rank=rank[alert])
-        for s, g in rows.groupby("_seg", sort=True):
-            first = g.iloc[0]
-            n = len(g)
-            peak = int(g["_rank"].max())
-            end_dt = int(g["dt"].iloc[-1])
-            if s == 0 and carried is not None:
+        if carried is not None and not alert[0]:
+            out.append(_episode_row(station, *carried, "level"))
+            carried = None
+        run = np.cumsum(np.diff(alert, prepend=alert[0]))
+        rows = pdf[alert].assign(_run=run[alert], _rank=rank[alert])
+        for _, g in rows.groupby("_run", sort=True):
+            first, n, peak, end_dt = g.iloc[0], len(g), int(g["_rank"].max()), int(g["dt"].iloc[-1])
+            if carried is not None:
                 sp, so, sd, _, cn, cpeak = carried
-                episode = (sp, so, sd, end_dt, cn + n, max(cpeak, peak))
-            else:
-                episode = (int(first["partition"]), int(first["offset"]), int(first["dt"]), end_dt, n, peak)
-            last_alert_pos = g.index[-1]
-            if last_alert_pos < len(pdf) - 1:
-                out.append(_episode_row(station, *episode, "level"))
-                current = None
+                carried = (sp, so, sd, end_dt, cn + n, max(cpeak, peak))
             else:
-                current = episode
-        if carried is not None and not alert[0] and not (seg == 0).any() & alert.any():
-            out.append(_episode_row(station, *carried, "level"))
-            current = None if closed_at_end else current
-        if current is not None and alert[-1]:
-            state.update(current)
-            timeout = max(int(current[3]) * 1000 + idle_ms, state.getCurrentWatermarkMs() + 1)
-            state.setTimeoutTimestamp(timeout)
+                carried = (int(first["partition"]), int(first["offset"]), int(first["dt"]), end_dt, n, peak)
+            if g.index[-1] < len(pdf) - 1:
+                out.append(_episode_row(station, *carried, "level"))
+                carried = None
+        if carried is not None:
+            state.update(carried)
+            state.setTimeoutTimestamp(max(int(carried[3]) * 1000 + idle_ms, state.getCurrentWatermarkMs() + 1))
         elif state.exists:
             state.remove()
         if out:
@@ -115,56 +104,37 @@ def _seconds(interval: str) -> int:
 
 # ------------------------------------------------------------ re-send filter
 
-DEDUPED_SCHEMA = "partition int, offset bigint, name string, fwi_level string"
-_COPIES_STATE = "ts array<bigint>, part array<int>, off array<bigint>"
-
+def run_deduped_alerts(topic: DataFrame, folder: str, checkpoint: str, within_seconds: int = 600,
+                       alert_levels: Sequence[str] = ALERT_LEVELS, trigger: dict | None = None) -> None:
+    """Write the alert feed of a topic stream without re-sends of a payload within ``within_seconds``.
 
-def _dedupe_step(within_us: int):
-    def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        seen = state.get if state.exists else ([], [], [])
-        old = pd.DataFrame({"ts": list(seen[0]), "partition": list(seen[1]), "offset": list(seen[2]),
-                            "_new": False})
-        new = pd.DataFrame({"ts": pdf["ts"].to_numpy(np.int64), "partition": pdf["partition"].to_numpy(),
-                            "offset": pdf["offset"].to_numpy(), "_new": True, "_row": np.arange(len(pdf))})
-        both = pd.concat([old, new], ignore_index=True).sort_values(["ts", "partition", "offset"],
-                                                                   kind="stable", ignore_index=True)
-        ts = both["ts"].to_numpy(np.int64)
-        gap = np.diff(ts, prepend=np.iinfo(np.int64).min // 2)
-        keep = both["_new"].to_numpy(bool) & (gap > within_us)
-        kept_rows = both.loc[keep, "_row"].astype(np.int64).to_numpy()
-        latest = int(ts[-1])
-        recent = both[both["ts"] >= latest - within_us]
-        state.update((recent["ts"].astype(np.int64).tolist(), recent["partition"].astype(np.int32).tolist(),
-                      recent["offset"].astype(np.int64).tolist()))
-        state.setTimeoutTimestamp(max(latest // 1000 + within_us // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        if len(kept_rows):
-            yield pdf.iloc[kept_rows][["partition", "offset", "name", "fwi_level"]]
-
-    return step
-
-
-def alerts_without_recent_copies(topic: DataFrame, within_seconds: int = 600,
-                                 alert_levels: Sequence[str] = ALERT_LEVELS) -> DataFrame:
-    """The alert feed of a topic stream, minus re-sends of an identical payload within ``within_seconds``.
-
-    Identical payloads score identically, so only alerting records are kept in
-    state, keyed by the SHA-256 of their bytes.  A record is dropped when an
-    identical payload arrived at most ``within_seconds`` earlier (or at the
-    same time from a smaller ``(partition, offset)``), whether or not that
-    copy was itself dropped.  State holds the arrival times of the last
-    ``within_seconds`` per payload and is removed when the arrival-time
-    watermark passes them.
+    Each micro-batch is compared with itself and with the alerts of earlier
+    ones that arrived near its own times.  Those lie in ``<folder>/seen``, so no record is
+    dropped for being late, and a payload sent very many times is spread over tasks.  The
+    feed is in ``<folder>/alerts``.  A batch that is run again replaces what it wrote.
     """
-    keep = ["partition", "offset", "timestamp", "digest"]
-    staged = topic.withColumn("digest", dedupe.payload_digest(F.col("value")))
-    scored = records.scored(staged.select(*keep, "value"), keep)
-    alerts = scoring.alerts(scored.filter(F.col("digest").isNotNull()), alert_levels).select(
-        "digest", "timestamp", F.unix_micros("timestamp").alias("ts"), "partition", "offset", "name", "fwi_level")
-    watermarked = alerts.withWatermark("timestamp", f"{within_seconds} seconds")
-    return watermarked.groupBy("digest").applyInPandasWithState(
-        _dedupe_step(within_seconds * 1_000_000), DEDUPED_SCHEMA, _COPIES_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    feed, seen = f"{folder}/alerts", f"{folder}/seen"
+    keys = ["partition", "offset", "timestamp", "value"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # Equal payloads score alike, so only alerts need comparing, by the digests of their payloads.
+        digest = dedupe.payload_digest(F.col("value")).cast("binary")
+        scored = records.scored(batch.withColumn("digest", digest), ["partition", "offset", "timestamp", "digest"])
+        new = scoring.alerts(scored.where("digest is not null"), alert_levels).select(
+            "partition", "offset", "timestamp", F.col("digest").alias("value"), "name", "fwi_level")
+        new = new.persist()
+        try:
+            both = new.withColumn("new", F.lit(True))
+            first, last = new.agg(F.min("timestamp"), F.max("timestamp")).first()
+            if batch_id and first is not None:
+                near = F.col("timestamp").between(first - timedelta(seconds=within_seconds), last)
+                old = spark.read.parquet(seen).where((F.col(runner.BATCH_COL) < batch_id) & near).select(keys)
+                both = both.unionByName(old.withColumn("new", F.lit(False)), allowMissingColumns=True)
+            kept = dedupe.without_recent_copies(both, within_seconds).where("new")
+            runner.write_batch(kept.select("partition", "offset", "name", "fwi_level"), feed, batch_id)
+            runner.write_batch(new.select(keys), seen, batch_id)
+        finally:
+            new.unpersist()
+
+    runner.run(topic.writeStream.foreachBatch(write), checkpoint, trigger)

@@ -9,13 +9,11 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from firewx.session import local_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ["weather_topic", "observations", "landed_lines", "stations"]
 
 
 @pytest.fixture(scope="session")
@@ -45,12 +43,3 @@ def odd_dir() -> str:
 @pytest.fixture(params=["sf0.001", "odd"], scope="session")
 def data_dir(request, small_dir, odd_dir) -> str:
     return small_dir if request.param == "sf0.001" else odd_dir
-
-
-def duck(base: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the stored tables as views under their own names."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(base, t + '.parquet')}')")
-    return con

@@ -78,7 +78,8 @@ def _as_table(spark, folder):
 def test_file_stream_ingest_equals_table_form(spark, tmp_path):
     folder = str(tmp_path / "landing")
     _write_files(folder)
-    got = jobs.ingest_landed_files(spark, os.path.join(folder, "*.jsonl"), folder=str(tmp_path / "out"))
+    got = jobs.ingest_landed_files(spark, os.path.join(folder, "*.jsonl"), folder=str(tmp_path / "out"),
+                                   checkpoint=str(tmp_path / "checkpoint"))
     table = landing_jobs.ingest(_as_table(spark, folder))
     want = sorted((r.file_name, r.line_no, r.malformed, r.id) for r in table.collect())
     assert sorted((r.file_name, r.line_no, r.malformed, r.id) for r in got.collect()) == want

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import duck
+from duck_tables import duck
 from firewx import sql
 from firewx.plans import observation_jobs, registry_jobs, topic_jobs
 
