@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +27,7 @@ SAMPLE_CHARS = 60_000
 SAMPLE_DOCS = 200
 #: Languages with fewer labelled documents than this share of all are taken as noise in the labels.
 MIN_SHARE = 0.001
-#: Distinct words whose parse a worker remembers; beyond them it starts anew.
+#: Distinct words whose parse a task remembers; beyond them it starts anew.
 REMEMBERED = 200_000
 #: Bits for the phrases of a text under one language.
 DIGIT = 40
@@ -95,6 +94,7 @@ class Phrases(dict[str, int]):
     """
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
+        self.languages = [lang for lang, _ in samples]
         # Words are parsed one by one, so a word that the sample repeats would only take memory.
         self.automata = [SuffixAutomaton(f" {' '.join(dict.fromkeys(sample.split()))} ") for _, sample in samples]
 
@@ -109,22 +109,18 @@ class Phrases(dict[str, int]):
         return [total >> i * DIGIT & (1 << DIGIT) - 1 for i in range(len(self.automata))]
 
 
-#: Built once in each Python worker.
-_phrases = lru_cache(maxsize=1)(Phrases)
-
-
-def classify(text: str, samples: tuple[tuple[str, str], ...]) -> tuple[str, float]:
+def classify(text: str, phrases: Phrases) -> tuple[str, float]:
     """The language of a text and the margin to the second best, 0 to 1.
 
     A text without a letter is :data:`UNKNOWN` with score 0; ties go to the first language.
     """
     words = LETTERS.findall(text.lower())
-    if not words or not samples:
+    if not words or not phrases.languages:
         return UNKNOWN, 0.0
-    totals = _phrases(samples).totals(words)
+    totals = phrases.totals(words)
     best = min(range(len(totals)), key=totals.__getitem__)
     second = min((x for i, x in enumerate(totals) if i != best), default=2 * totals[best])
-    return samples[best][0], 1 - totals[best] / second
+    return phrases.languages[best], 1 - totals[best] / second
 
 
 def learn(labelled: DataFrame, key: str = "doc_id") -> tuple[tuple[str, str], ...]:
@@ -153,8 +149,9 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], text: str =
     """``docs`` with ``lang_pred`` and ``score`` (replaced if they are there), read from ``text`` alone."""
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        phrases = Phrases(samples)  # lives as long as the task, so that its memory is free for later ones
         for batch in texts:
-            yield pd.DataFrame([classify(t, samples) for t in batch], columns=["lang_pred", "score"])
+            yield pd.DataFrame([classify(t, phrases) for t in batch], columns=["lang_pred", "score"])
 
     return (docs.withColumn("_language", predict(T.whole(F.col(text))))
             .withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")})

@@ -17,7 +17,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ END = 0
 #: Pieces that are ranked together in one window; more pieces mean more windows, not larger ones.
 RANKED_TOGETHER = 4096
 #: Tokens that a Python worker hands back to Spark at once.
-BATCH_TOKENS = 2_000_000
+BATCH_TOKENS = 1_000_000
 #: How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Control strings that texts may hold, with their ids.
@@ -59,24 +59,26 @@ def pieces(docs: DataFrame, ranks_at: str, key: str = "doc_id", text: str = "tex
         ranks = f.read()
     end = END.to_bytes(4, "little")
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["key", "start", "length", "doc_tokens", "ids"]
+    names = ["key", "start", "length", "doc_tokens", "ids"]
+    schema = pa.schema(list(zip(names, [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.binary()])))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for frame in frames:
-            for k, t in zip(frame["key"], frame["text"]):
-                ids = encoding(ranks).encode_to_numpy(t, allowed_special="all").astype("<u4").tobytes() + end
+        for batch in batches:
+            for k, t in zip(batch["key"], batch["text"]):  # one text at a time leaves the Arrow batch
+                ids = encoding(ranks).encode_to_numpy(t.as_py(), allowed_special="all").astype("<u4").tobytes() + end
                 n = len(ids) // 4
-                rows += [(k, i, min(max_len, n - i), n, ids[4 * i:4 * (i + max_len)]) for i in range(0, n, max_len)]
+                rows += [(k.as_py(), i, min(max_len, n - i), n, ids[4 * i:4 * (i + max_len)]) for i in range(0, n, max_len)]
                 held += n
                 if held >= BATCH_TOKENS:
-                    yield pd.DataFrame(rows, columns=columns)
+                    yield pa.record_batch(list(zip(*rows)), schema=schema)
                     rows, held = [], 0
         if rows:
-            yield pd.DataFrame(rows, columns=columns)
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
 
     # Keys travel as text, so that any type, and null, comes back as it was.
     given = docs.select(F.col(key).cast("string").alias("key"), T.whole(F.col(text)).alias("text"))
-    out = given.mapInPandas(cut, "key string, start long, length long, doc_tokens long, ids binary")
+    out = given.mapInArrow(cut, "key string, start long, length long, doc_tokens long, ids binary")
     return out.select(F.col("key").cast(docs.schema[key].dataType).alias(key), "start", "length", "doc_tokens", "ids")
 
 

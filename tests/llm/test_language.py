@@ -43,7 +43,7 @@ SAMPLES = (("en", " the cat and the dog went to the house and the garden "), ("e
     ("The dog and the cat", "en"), ("EL PERRO y la casa", "es"), ("", "und"), ("12 34 -- !", "und"),
     ("The dog and the cat " * 20_000, "en"), ("漢字", "en")])
 def test_classify(text, expected):
-    lang, score = language.classify(text, SAMPLES)
+    lang, score = language.classify(text, language.Phrases(SAMPLES))
     assert lang == expected and 0 <= score <= 1
 
 
