@@ -4,8 +4,8 @@ For each observation the candidate rain amounts 0, 0.01, ... 50 mm are
 scored with the observation's own temperature and wind, and the smallest one
 whose level alerts is reported.  The level is not monotone in rain in general
 (the index jumps where the buildup index passes 80, and absurd temperatures
-change the shape), so every candidate is evaluated: per row, a vectorised
-NumPy pass over the whole candidate grid inside an Arrow-batched pandas UDF.
+change the shape), so candidates are tried from the least up, in blocks, until one
+alerts: vectorised NumPy passes inside an Arrow-batched pandas UDF.
 Rows are never multiplied, so nothing grows beyond the input table and no
 shuffle is needed.
 
@@ -26,7 +26,10 @@ from firewx.functions import indices as ix
 #: Candidate grid: 0 to 50 mm in steps of 0.01 mm.
 GRID_STEPS = 5000
 GRID_SCALE = 100.0
-_CHUNK = 64
+#: Amounts tried at once, from the least up; only rows that none of them alerts go on.
+_STEP = 250
+#: Rows scored at once.
+_CHUNK = 1024
 
 
 def _alert_matrix(t: np.ndarray, v: np.ndarray, r: np.ndarray, alert_from: float) -> np.ndarray:
@@ -66,14 +69,21 @@ def _thresholds(alert_from: float):
         t_all = temp.to_numpy(dtype=np.float64, na_value=np.nan)
         v_all = wind.to_numpy(dtype=np.float64, na_value=np.nan)
         out = np.full(len(t_all), np.nan)
-        found = np.zeros(len(t_all), dtype=bool)
+        left = np.arange(len(t_all))
         with np.errstate(all="ignore"):
-            for s in range(0, len(t_all), _CHUNK):
-                hit = _alert_matrix(t_all[s:s + _CHUNK], v_all[s:s + _CHUNK], grid, alert_from)
-                any_hit = hit.any(axis=1)
-                out[s:s + _CHUNK] = np.where(any_hit, grid[hit.argmax(axis=1)], np.nan)
-                found[s:s + _CHUNK] = any_hit
-        return pd.Series(pd.arrays.FloatingArray(np.where(found, out, 0.0), ~found))
+            for i in range(0, len(grid), _STEP):
+                amounts, open_rows = grid[i:i + _STEP], []
+                for s in range(0, len(left), _CHUNK):
+                    at = left[s:s + _CHUNK]
+                    hit = _alert_matrix(t_all[at], v_all[at], amounts, alert_from)
+                    found = hit.any(axis=1)
+                    out[at[found]] = amounts[hit[found].argmax(axis=1)]
+                    open_rows.append(at[~found])
+                left = np.concatenate(open_rows) if open_rows else left
+                if not len(left):
+                    break
+        none = np.isnan(out)
+        return pd.Series(pd.arrays.FloatingArray(np.where(none, 0.0, out), none))
 
     return least_rain
 

@@ -46,10 +46,10 @@ def decode_malformed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_bad_payloads(spark: SparkSession, base: str) -> DataFrame:
-    """Records whose payload cannot be decoded, with their raw bytes, for a quarantine table."""
+    """Records whose payload cannot be decoded, with their raw bytes, written to a quarantine table."""
     t = tables.topic(spark, base).select("partition", "offset", "timestamp", "value")
     dec = codec.decode_records(t, keep=["partition", "offset", "timestamp", "value"])
-    return dec.filter(F.col("malformed")).select("partition", "offset", "timestamp", "value")
+    return materialize(dec.filter(F.col("malformed")).select("partition", "offset", "timestamp", "value"), "quarantine")
 
 
 def fire_alerts(spark: SparkSession, base: str, alert_levels: Sequence[str] = ALERT_LEVELS) -> DataFrame:
