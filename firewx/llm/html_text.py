@@ -5,6 +5,9 @@ header, footer, sidebar, notice, advert, form or comment is out.  The first
 pass then decides blocks by their length, link density and share of stop words; the
 second gives every block that was too short to tell the label of its nearest
 decided neighbours.  A page that marks its article is judged within that alone.
+
+Stop words are listed for a few languages only.  Text in another script, and
+pages that read as another language, are decided by length and links alone.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +66,12 @@ TEXT_NAMES = frozenset("article body content entry has layout main no page post
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+>|[^<>]*+>)|<[!?/][^<>]*+>""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s"'=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
 _NAME_PART = re.compile(r"[a-z0-9]+")
-_WORD = re.compile(r"\w+")
+#: Scripts without spaces, where so many characters count as a word, and marks that belong to the letter before them.
+_HAN, _THAI = r"\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff", r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+_MARKS = r"\u0300-\u036f\u0591-\u05c7\u0610-\u061a\u064b-\u065f\u0900-\u0963\u0966-\u0dff"
+_WORD = re.compile(rf"[^\W{_HAN}{_THAI}]+(?:[{_MARKS}]+[^\W{_HAN}{_THAI}]*)*|[{_HAN}]{{1,2}}|[{_THAI}]{{1,5}}")
+#: The first character behind the Latin letters, the script of all stop words.
+_BEYOND_LATIN = "\u0250"
 
 
 @dataclass
@@ -74,18 +83,40 @@ class Block:
     form: bool
     out: bool
 
-    def label(self) -> bool | None:
-        """Whether this is text of the article; None if it can't be told from the block alone."""
+    @cached_property
+    def words(self) -> list[str]:
+        return _WORD.findall(self.text.lower())
+
+    @cached_property
+    def has_stop_words(self) -> bool | None:
+        """Whether this is running text in a listed language; None if most words are in a script that none of these has."""
+        if not self.text.isascii() and 2 * sum(w < _BEYOND_LATIN for w in self.words) < len(self.words):
+            return None
+        return sum(w in STOP_WORDS for w in self.words) >= STOP_SHARE * len(self.words)
+
+    def label(self, listed: bool) -> bool | None:
+        """Whether this is text of the article; None if it can't be told from the block alone.
+
+        ``listed`` says whether the page's language has stop words here.
+        """
         if self.out or self.linked > LINKED * len(self.text) and not self.heading:
             return False
-        words = _WORD.findall(self.text.lower())
-        if len(words) < LONG:
+        if len(self.words) < LONG:
             return None
-        if self.article or sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
+        if self.article or not listed or self.has_stop_words is not False:
             return True
         return None
 
 
+def _listed(found: list[Block]) -> bool:
+    """Whether a page's language has stop words here: most words of its long blocks with few links then lie among them."""
+    balance = 0
+    for b in found:
+        if not b.out and not b.article and b.linked <= LINKED * len(b.text) and len(b.words) >= LONG and b.has_stop_words is not None:
+            balance += len(b.words) if b.has_stop_words else -len(b.words)
+    return balance >= 0
+
+
 def _declared_aside(tag: str, attributes: str) -> bool:
     """Whether an element says that it is no part of an article."""
     if tag in ASIDE:
@@ -193,7 +224,8 @@ def main_text(page: str) -> str:
             b.out |= b.form
     if any(b.article and not b.out for b in found):
         found = [b for b in found if b.article and not b.out]
-    labels = [b.label() for b in found]
+    listed = _listed(found)
+    labels = [b.label(listed) for b in found]
 
     def nearest(labels: list[bool | None]) -> list[tuple[float, bool | None]]:
         """For every block the distance to the last decided one up to it, and its label."""
