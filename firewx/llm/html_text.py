@@ -57,8 +57,10 @@ ASIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dial
 ASIDE_NAMES = frozenset("""
 ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
 copyright disclaimer disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager pagination
-popup promo promoted recommended related share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget
+popup promo promoted recommended related share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar
 """.split())
+#: Parts that say so only together; page builders wrap every paragraph in a widget.
+WIDGET_AREA = frozenset(["widget", "area"])
 #: Parts of class names that speak of the page or its text, whatever stands beside them.
 TEXT_NAMES = frozenset("article body content entry has layout main no page post text with without wrapper".split())
 
@@ -130,7 +132,9 @@ def _declared_aside(tag: str, attributes: str) -> bool:
         return True
     for name in f"{given.get('class', '')} {given.get('id', '')}".split():
         parts = _NAME_PART.findall(name)
-        if parts and (parts[-1] in ASIDE_NAMES or not TEXT_NAMES.intersection(parts) and ASIDE_NAMES.intersection(parts)):
+        if parts and parts[-1] in ASIDE_NAMES:
+            return True
+        if not TEXT_NAMES.intersection(parts) and (ASIDE_NAMES.intersection(parts) or WIDGET_AREA.issubset(parts)):
             return True
     return False
 
