@@ -4,7 +4,8 @@ Markup cuts a page into blocks of text.  What its elements declare to be a menu,
 header, footer, sidebar, notice, advert, form or comment is out.  The first
 pass then decides blocks by their length, link density and share of stop words; the
 second gives every block that was too short to tell the label of its nearest
-decided neighbours.  A page that marks its article is judged within that alone.
+decided neighbours.  A page that marks its article is judged within that alone,
+unless most of its text lies elsewhere and the marks are on teasers.
 
 Stop words are listed for a few languages only.  Text in another script, and
 pages that read as another language, are decided by length and links alone.
@@ -226,10 +227,12 @@ def main_text(page: str) -> str:
     if 2 * size(lambda b: b.form) <= size(lambda b: True):
         for b in found:
             b.out |= b.form
-    if any(b.article and not b.out for b in found):
-        found = [b for b in found if b.article and not b.out]
     listed = _listed(found)
     labels = [b.label(listed) for b in found]
+    accepted = sum(len(b.text) for b, good in zip(found, labels) if good)
+    marked = [(b, good) for b, good in zip(found, labels) if b.article and not b.out]
+    if marked and 2 * sum(len(b.text) for b, good in marked if good) >= accepted:
+        found, labels = map(list, zip(*marked))
 
     def nearest(labels: list[bool | None]) -> list[tuple[float, bool | None]]:
         """For every block the distance to the last decided one up to it, and its label."""
