@@ -18,13 +18,15 @@ from firewx.session import materialize
 def identify_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents in a known language, with ``lang`` set to what their text says; those without a letter go.
 
-    Learns from the labels in ``docs``.  Without any label nothing can be told, and all documents stay as they are.
+    Learns from the labels in ``docs``.  A label with too little text to be learnt stays, as no other can be right for it.
+    Without any label that can be learnt nothing can be told, and all documents stay as they are.
     """
     samples = language.learn(docs.select("doc_id", "text", "lang"))
     if not samples:
         return docs
     known = language.identify(docs, samples).where(F.col("lang_pred") != language.UNKNOWN)
-    return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    learnt = F.col("lang").isNull() | F.col("lang").isin([lang for lang, _ in samples])
+    return known.withColumn("lang", F.when(learnt, F.col("lang_pred")).otherwise(F.col("lang"))).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from firewx.llm import text as T
 
-#: Letters of sample text per language; bounds the model whatever the corpus holds.
+#: Letters of sample text per language at most.
 SAMPLE_CHARS = 60_000
+#: Letters of all samples together; beyond 20 languages each gets an equal, smaller part, so that the model stays bounded.
+MODEL_CHARS = 1_200_000
 #: Labelled documents looked at per language to fill the sample.
 SAMPLE_DOCS = 200
-#: Languages with fewer labelled documents than this share of all are taken as noise in the labels.
-MIN_SHARE = 0.001
+#: Characters of labelled text from which a language is learnt, however large the others are; less says too little about it.
+MIN_CHARS = 2_000
 #: Distinct words whose parse a task remembers; beyond them it starts anew.
 REMEMBERED = 200_000
 #: Bits for the phrases of a text under one language.
@@ -128,21 +130,24 @@ def learn(labelled: DataFrame, key: str = "doc_id") -> tuple[tuple[str, str], ..
 
     Takes about :data:`SAMPLE_DOCS` documents per language by the hash of their
     key and cuts their words at :data:`SAMPLE_CHARS` characters, so the result is small and the
-    same in every run.  Returns ``((lang, sample), ...)`` by language.
+    same in every run.  Labels with less than :data:`MIN_CHARS` characters of text are not learnt.
+    Returns ``((lang, sample), ...)`` by language.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    langs = [x for x in sorted(counts) if counts[x] >= MIN_SHARE * sum(counts.values())]
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("docs"), F.sum(F.length("text")).alias("chars"))
+    counts = {r["lang"]: r["docs"] for r in sizes.where(F.col("chars") >= MIN_CHARS).collect()}
+    langs = sorted(counts)
     if not langs:
         return ()
+    longest = min(SAMPLE_CHARS, MODEL_CHARS // len(langs))
     draw = F.pmod(F.xxhash64(key, F.lit("language sample")), F.lit(1 << 40)) / float(1 << 40)
     limit = F.create_map(*[F.lit(x) for lang in langs for x in (lang, min(1.0, SAMPLE_DOCS / counts[lang]))])
-    text = F.substring("text", 1, SAMPLE_CHARS // 10)
+    text = F.substring("text", 1, longest // 10)
     drawn = labelled.where(draw < limit[F.col("lang")]).select("lang", draw.alias("draw"), text.alias("text"))
     samples = {lang: [] for lang in langs}
     for row in sorted(drawn.collect(), key=lambda r: (r["draw"], r["text"])):
         samples[row["lang"]] += LETTERS.findall(row["text"].lower())
-    return tuple((lang, f" {' '.join(words)} "[:SAMPLE_CHARS]) for lang, words in samples.items() if words)
+    return tuple((lang, f" {' '.join(words)} "[:longest]) for lang, words in samples.items() if words)
 
 
 def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], text: str = "text") -> DataFrame:

@@ -55,6 +55,12 @@ def test_stages(spark, docs):
     assert (packed["start"] == 0).sum() == mixed.count()
 
 
+def test_labels_that_cannot_be_learnt_stay(spark, docs):
+    rare = spark.createDataFrame([(200, "kissa ja koira menivät taloon", "fi", "s0", 0)], docs.schema)
+    known = corpus_pipeline.identify_language(spark, docs.union(rare), "")
+    assert [r["lang"] for r in known.where("doc_id = 200").collect()] == ["fi"]
+
+
 def test_run_over_stored_documents(spark, data_dir):
     assert corpus_pipeline.run(spark, data_dir).where("length < 1 or sequence_id is null").count() == 0
 

@@ -36,6 +36,20 @@ def test_held_out_documents_get_their_language(spark, small_dir):
     assert rows and sum(r["lang"] == r["lang_pred"] for r in rows) >= 0.95 * len(rows)
 
 
+def test_rare_languages_are_learnt(spark):
+    """Whether a language is learnt depends on its own text, not on how much there is of the others."""
+    many = spark.range(30_000).selectExpr("id as doc_id", "'the cat and the dog went to the house' as text", "'en' as lang")
+    few = spark.range(20).selectExpr("-1 - id as doc_id", "repeat('el gato y el perro fueron a la casa ', 5) as text", "'es' as lang")
+    least = spark.createDataFrame([(-100, "kissa ja koira", "fi")], "doc_id long, text string, lang string")
+    assert [lang for lang, _ in language.learn(many.union(few).union(least))] == ["en", "es"]
+
+
+def test_model_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(language, "MODEL_CHARS", 3_000)
+    docs = spark.range(60).selectExpr("id as doc_id", "repeat('some words ', 50) as text", "concat('l', id % 6) as lang")
+    assert [len(sample) for _, sample in language.learn(docs)] == [500] * 6
+
+
 SAMPLES = (("en", " the cat and the dog went to the house and the garden "), ("es", " el gato y el perro fueron a la casa y al patio "))
 
 
