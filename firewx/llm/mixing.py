@@ -9,10 +9,11 @@ loop is needed.
 
 A target becomes repetitions of documents: all of them ``floor(target / size)``
 times, and a seeded selection once more.  The selection orders a source's
-documents by a seeded hash, cut into buckets: buckets before the cut are taken,
-the documents of the bucket on the cut give that fraction of their words.  So a
-source hits its target to the rounding of a few documents, and no source is
-ever gathered or sorted in one task.
+documents by a seeded hash, cut into buckets: buckets before the cut are taken
+whole, and only the documents of the bucket on the cut are sorted and taken one by
+one until the target is reached.  So a source hits its target to the word, at most
+one of its documents is taken in part, and no source is ever gathered or sorted in
+one task.
 """
 
 from __future__ import annotations
@@ -64,17 +65,19 @@ def repetitions(docs: DataFrame, key: str = "doc_id", seed: int = 17, weights: t
 
     ``docs`` has ``source``, ``text`` and the column named by ``key``; columns
     with the four names of the result are replaced.  ``taken`` is a number of whole
-    repetitions of ``size``, plus a part of it for the few documents on the cut.
+    repetitions of ``size``, plus a part of it for the one document on its source's cut.
     Null and empty texts have size 0 and are never taken; null sources form
-    one source; rows that repeat a key are treated alike.
+    one source.
     """
     own = ["size", "source_size", "target", "taken"]
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(BUCKETS)).cast("int")
+    order = F.xxhash64(F.lit(seed), F.col(key))
+    bucket = F.pmod(order, F.lit(BUCKETS)).cast("int")
     # The source as a key that is never null, so that the join below stays an equi-join.
     name = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    sized = docs.drop(*own).withColumns({"size": word_count(F.col("text")), "_bucket": bucket, "_name": name})
+    dealt = docs.drop(*own).withColumns({"_bucket": bucket, "_name": name})
+    size = word_count(F.col("text"))
 
-    per_bucket = sized.groupBy("source", "_name", "_bucket").agg(F.sum("size").alias("words"))
+    per_bucket = dealt.withColumn("size", size).groupBy("source", "_name", "_bucket").agg(F.sum("size").alias("words"))
     before = Window.partitionBy("_name").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
     totals = per_bucket.groupBy("source").agg(F.sum("words").alias("source_size"))
@@ -82,16 +85,23 @@ def repetitions(docs: DataFrame, key: str = "doc_id", seed: int = 17, weights: t
     targets = targets.withColumn("_name", name).withColumn(
         "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
     targets = targets.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-    # Joined by bucket as well, so that the documents of a large source meet in many tasks.
-    part = (F.when(F.col("before") + F.col("words") <= F.col("rest"), 1.0)
-            .when(F.col("before") < F.col("rest"), (F.col("rest") - F.col("before")) / F.col("words"))
-            .otherwise(0.0))
+    # Words that the mix takes of a bucket beyond whole repetitions.
+    room = F.greatest(F.lit(0), F.least(F.col("words"), F.round(F.col("rest")).cast("long") - F.col("before")))
     cuts = per_bucket.drop("source").join(targets, "_name").select(
-        "_name", "_bucket", "source_size", "target", "whole", part.alias("part"))
-    taken = F.col("whole") * F.col("size") + F.round(F.col("size") * F.col("part"))
-    return (sized.join(cuts, ["_name", "_bucket"])
-            .withColumn("taken", taken.cast("long"))
-            .drop("_bucket", "_name", "whole", "part"))
+        "_name", "_bucket", "source_size", "target", "whole", "words", room.alias("room"))
+    on_cut = (F.col("room") > 0) & (F.col("room") < F.col("words"))
+
+    # Joined by bucket as well, so that the documents of a large source meet in many tasks.
+    clear = dealt.withColumn("size", size).join(cuts.where(~on_cut), ["_name", "_bucket"])
+    clear = clear.withColumn("part", F.when(F.col("room") > 0, F.col("size")).otherwise(0))
+    # One bucket per source, so the join leaves few documents to sort; equal rows may change places.
+    in_turn = Window.partitionBy("_name").orderBy(order, F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, -1)
+    cut = dealt.join(F.broadcast(cuts.where(on_cut)), ["_name", "_bucket"]).withColumn("size", size)
+    left = F.col("room") - F.coalesce(F.sum("size").over(in_turn), F.lit(0))
+    cut = cut.withColumn("part", F.greatest(F.lit(0), F.least(F.col("size"), left)))
+    return (clear.unionByName(cut)
+            .withColumn("taken", (F.col("whole") * F.col("size") + F.col("part")).cast("long"))
+            .select(*[c for c in docs.columns if c not in own], *own))
 
 
 def mix(docs: DataFrame, key: str = "doc_id", seed: int = 17) -> DataFrame:
@@ -105,8 +115,9 @@ def mix(docs: DataFrame, key: str = "doc_id", seed: int = 17) -> DataFrame:
     part = (F.col("taken") % F.col("size")).cast("int")
     copies = F.concat(F.array_repeat(F.lit(0), full), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<int>")))
     out = taken.where(F.col("taken") > 0).withColumn("_words", F.explode(copies))
-    head = F.regexp_extract(F.col("text"), r"^(?s)[\x20\x09-\x0D]*", 0)
-    cut = F.concat(head, F.array_join(F.slice(T.words(F.col("text")), 1, F.col("_words")), " "))
+    # Every word with the white space before it.
+    words = F.regexp_extract_all(F.col("text"), F.lit(f"(?:{T.SPACE})?{T.WORD}"), F.lit(0))
+    cut = F.array_join(F.slice(words, 1, F.col("_words")), "")
     text = F.when(F.col("_words") == 0, F.col("text")).otherwise(cut)
     out = out.withColumn("text", text)
     if "n_chars" in docs.columns:

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from firewx.llm import mixing
 
@@ -62,5 +63,18 @@ def test_mix_holds_the_words_taken(docs):
     assert words == mixing.repetitions(docs).groupBy().sum("taken").first()[0]
 
 
+@pytest.mark.parametrize("buckets", [1, 16])
+def test_one_document_per_source_is_cut_and_keeps_its_white_space(spark, monkeypatch, buckets):
+    monkeypatch.setattr(mixing, "BUCKETS", buckets)
+    text = "\n".join(f"  word{i}\t\tand  more" for i in range(9))
+    docs = spark.range(500).selectExpr("id as doc_id", "concat('s', id % 3) as source").withColumn("text", F.lit(text))
+    rows = mixing.repetitions(docs).toPandas()
+    for _, source in rows.groupby("source"):
+        assert (source["taken"] % source["size"] > 0).sum() <= 1
+        assert source["taken"].sum() == pytest.approx(source["target"].iloc[0], abs=1)
+    parts = [r["text"] for r in mixing.mix(docs).where(F.col("text") != text).collect()]
+    assert 1 <= len(parts) <= 3 and all(text.startswith(part) for part in parts)
+
+
 def test_empty_table(docs):
     assert mixing.repetitions(docs.limit(0)).count() == 0
