@@ -1,7 +1,7 @@
 """Find secrets in texts: known shapes, then strings that look random.
 
-Three patterns find assigned values, access keys and long hex strings.  Beyond
-them, every other long run of key characters is a candidate: a window slides
+Three patterns find assigned values, access keys and long hex strings.  What they
+leave of every long run of key characters is a candidate: a window slides
 over it while counts per character are kept up to date, so its Shannon entropy
 costs one step per character.  Each character class (hex, letters and digits,
 base64) has its own threshold, as it has its own largest possible entropy.  An
@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import takewhile
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,11 +43,14 @@ CLASSES = (
     (re.compile(r"[A-Za-z0-9]+"), 3.6),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
 )
-#: Random-looking strings that are no secrets: UUIDs, paths and hyphenated or joined plain words, placeholders.
+#: Random-looking strings that are no secrets: UUIDs, paths and hyphenated or joined plain words.
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|/*[A-Za-z]*[0-9]*([-_/=+]+([A-Za-z]+|[0-9]+))*[-_/=+]*"
-    r"|.*(?i:example|placeholder|abcdefgh|12345678).*")
+    r"|/*[A-Za-z]*[0-9]*([-_/=+]+([A-Za-z]+|[0-9]+))*[-_/=+]*")
+#: Inside a string they mark it as a sample; as a word of their own they say nothing of the strings beside it.
+PLACEHOLDER = re.compile(r"example|placeholder|abcdefgh|12345678", re.IGNORECASE)
+_SEGMENT = re.compile(r"[A-Za-z0-9]+")
+_PLAIN_WORDS = re.compile(r"[a-z]*(?:[A-Z][a-z]+)*[0-9]*|[A-Z]+[0-9]*")
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -76,6 +80,30 @@ def looks_random(s: str) -> bool:
     return threshold < math.inf and not ALLOWED.fullmatch(s) and highest_entropy(s) >= threshold
 
 
+def _between(start: int, end: int, cuts: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What ``cuts``, in order of their starts, leave from ``start`` to ``end``, in parts of a window or more."""
+    for cut, cut_end in cuts:
+        if cut - start >= WINDOW:
+            yield start, cut
+        start = max(start, cut_end)
+    if end - start >= WINDOW:
+        yield start, end
+
+
+def _without_samples(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The parts of a run of key characters that no placeholder marks as samples."""
+    if not PLACEHOLDER.search(text, start, end):
+        yield start, end
+        return
+    marked = [m for m in _SEGMENT.finditer(text, start, end) if PLACEHOLDER.search(m[0])]
+    for part in _between(start, end, [m.span() for m in marked if _PLAIN_WORDS.fullmatch(m[0])]):
+        if PLACEHOLDER.search(text, *part):
+            # A sample key may hold separators; a string as long as a key beside it is none of its parts.
+            yield from (m.span() for m in _SEGMENT.finditer(text, *part) if len(m[0]) >= WINDOW and not PLACEHOLDER.search(m[0]))
+        else:
+            yield part
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """Spans ``(kind, start, end)`` by start, then by kind.
 
@@ -90,8 +118,9 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     for m in CANDIDATE.finditer(text):
         while i < len(known) and known[i][1] <= m.start():
             i += 1
-        if (i == len(known) or known[i][0] >= m.end()) and looks_random(m[0]):
-            spans.append(("entropy", *m.span()))
+        touching = takewhile(lambda span: span[0] < m.end(), (known[j] for j in range(i, len(known))))
+        for part in _between(*m.span(), touching):
+            spans += [("entropy", *p) for p in _without_samples(text, *part) if looks_random(text[slice(*p)])]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -12,6 +12,7 @@ from firewx.llm import secrets
 ACCESS = "AKIA" + "Z7Q2" * 4
 HEX = "0123456789abcdef" * 2
 RANDOM = "q8Zr2Lw0vXc5Tn9Bd4Hs7Kf1"
+SECRET = "u7Gq/Zr2Lw0vXc5+Tn9Bd4Hs7Kf1aP3yE6mJ8oWi"
 
 
 def plain_entropy(s):
@@ -42,6 +43,12 @@ def test_sliding_entropy_equals_counting_anew():
     (f"secret={HEX}", [("assign", 0, 39), ("hex", 7, 39)]),
     (f"see {RANDOM} there", [("entropy", 4, 28)]),
     (f"see {RANDOM}Example there", []),
+    (f"{ACCESS}/{SECRET}", [("access", 0, 20), ("entropy", 20, 61)]),
+    (f"{RANDOM}/{HEX}/{RANDOM}", [("entropy", 0, 25), ("hex", 25, 57), ("entropy", 57, 82)]),
+    (f"/example/{SECRET}", [("entropy", 8, 49)]),
+    (f"/myExamples2/{RANDOM}", [("entropy", 12, 37)]),
+    (f"{RANDOM}/K7Rq2EXAMPLEKEY", [("entropy", 0, 24)]),
+    ("wJ4lrXUtnF3MI/K7MD2NG/bPxRf1CYEXAMPLEKEY", []),
     ("123e4567-e89b-12d3-a456-426614174000", []),
     ("internationalization-of-long-hyphenated-words", []),
     ("https://example.org/some/long/path/to/an/article-about-things", []),
