@@ -32,7 +32,7 @@ MIN_DOCS = 3
 TOP = 200
 #: What all shares of a source sum up to, about.
 UNIT = 1_000_000_000
-#: Terms in a shard, about, and in all shards that are broadcast at once.
+#: Terms in the shards of one number, about, and in all shards that are broadcast at once.
 SHARD_TERMS = 8192
 PASS_TERMS = 4_000_000
 #: Distinct terms that a task counts before it hands them on.
@@ -134,40 +134,37 @@ def _document_counts(docs: DataFrame) -> DataFrame:
     return docs.select("lang", "text").mapInArrow(count, "lang string, term binary, docs long")
 
 
-def _shards(kept: DataFrame) -> DataFrame:
-    """``kept`` (lang, term) as rows ``(lang, n_terms, n_shards, shard, sizes, places, keys)``."""
+def _shards(kept: DataFrame, n_shards: int) -> DataFrame:
+    """``kept`` (lang, term) as rows ``(lang, shard, n, sizes, places, keys)``, ``n`` counting the terms of the shard."""
     def hash_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashed = hashes(batch["term"].to_pylist()).astype(np.int64)
             yield pa.record_batch([*batch.columns, pa.array(hashed)], ["lang", "term", "hash"])
 
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([(*key, *Shard.build(rows["term"].tolist()))])
+        return pd.DataFrame([(*key, len(rows), *Shard.build(rows["term"].tolist()))])
 
-    sizes = kept.groupBy("lang").agg(F.count("*").alias("n_terms")).withColumn("n_shards", F.ceil(F.col("n_terms") / SHARD_TERMS))
-    dealt = kept.mapInArrow(hash_, "lang string, term binary, hash long").join(sizes, "lang")
-    return (dealt.withColumn("shard", F.col("hash") % F.col("n_shards"))
-            .groupBy("lang", "n_terms", "n_shards", "shard")
-            .applyInPandas(build, "lang string, n_terms long, n_shards long, shard long, sizes binary, places binary, keys binary"))
+    dealt = kept.mapInArrow(hash_, "lang string, term binary, hash long").withColumn("shard", F.col("hash") % n_shards)
+    return dealt.groupBy("lang", "shard").applyInPandas(
+        build, "lang string, shard long, n long, sizes binary, places binary, keys binary")
 
 
-def _numbered_counts(docs: DataFrame, shards: Callable[[], list]) -> DataFrame:
+def _numbered_counts(docs: DataFrame, shards: Callable[[], list], n_shards: int) -> DataFrame:
     """``(lang, shard, source, numbers, counts, total)`` in parts: occurrences of the terms in ``shards``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_lang: dict[str, dict[int, Shard]] = defaultdict(dict)
-        n_shards = {}
-        for lang, n, shard, *content in shards():
-            by_lang[lang][shard], n_shards[lang] = Shard(*content), n
+        for lang, shard, *content in shards():
+            by_lang[lang][shard] = Shard(*content)
         held: dict[tuple[str, str], Counter] = defaultdict(Counter)
 
         def rows(lang: str) -> Iterator[tuple]:
             sources = {source: seen for (of, source), seen in held.items() if of == lang}
             every = list(set().union(*sources.values()))
             hashed = hashes(every)
-            at, order = {term: i for i, term in enumerate(every)}, (hashed % np.uint64(n_shards[lang])).astype(np.int64)
+            at, order = {term: i for i, term in enumerate(every)}, (hashed % np.uint64(n_shards)).astype(np.int64)
             number = np.full(len(every), -1)
             grouped = np.argsort(order, kind="stable")
-            edges = np.searchsorted(order[grouped], np.arange(n_shards[lang] + 1))
+            edges = np.searchsorted(order[grouped], np.arange(n_shards + 1))
             for shard, content in by_lang[lang].items():
                 part = grouped[edges[shard]:edges[shard + 1]]
                 number[part] = content.numbers([every[i] for i in part.tolist()], hashed[part])
@@ -275,16 +272,17 @@ def divergence(docs: DataFrame, text: str = "text", lang: str = "lang", source:
                        T.whole(F.col(text)).cast("binary").alias("text"))
     spark = docs.sparkSession
     kept = _document_counts(docs).groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    shards = materialize(_shards(materialize(kept.select("lang", "term"), "terms")), "shards")
-
-    n_terms = shards.select("lang", "n_terms").distinct().agg(F.sum("n_terms")).first()[0] or 0
+    kept = materialize(kept.select("lang", "term"), "terms")
+    n_terms = kept.count()
+    n_shards = -(-n_terms // SHARD_TERMS) or 1
+    shards = materialize(_shards(kept, n_shards), "shards")
     passes = -(-n_terms // PASS_TERMS)
     counted = []
     for i in range(passes):
         mine = shards.where(F.pmod(F.xxhash64("lang", "shard"), F.lit(passes)) == i)
         sent = spark.sparkContext.broadcast(
-            [tuple(r) for r in mine.select("lang", "n_shards", "shard", "sizes", "places", "keys").collect()])
-        counted.append(materialize(_numbered_counts(docs, lambda sent=sent: sent.value), "counts"))
+            [tuple(r) for r in mine.select("lang", "shard", "sizes", "places", "keys").collect()])
+        counted.append(materialize(_numbered_counts(docs, lambda sent=sent: sent.value, n_shards), "counts"))
         sent.unpersist()
 
     groups = docs.select("lang", "source", F.lit(0).cast("long").alias("total"))
@@ -295,7 +293,8 @@ def divergence(docs: DataFrame, text: str = "text", lang: str = "lang", source:
     values = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", F.lit(0).cast("long").alias("value"))
     if counted:
         of_lang = groups.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("sources"))
-        rows = shards.select("lang", "shard", "n_terms", "keys").join(of_lang, "lang")
+        sizes = shards.groupBy("lang").agg(F.sum("n").alias("n_terms"))
+        rows = shards.select("lang", "shard", "keys").join(of_lang.join(sizes, "lang"), "lang")
         for part in counted:
             rows = rows.unionByName(part.drop("total"), allowMissingColumns=True)
         values = values.union(_compared(rows, top))
