@@ -32,7 +32,9 @@ from firewx.llm import text as T
 #: How SentencePiece writes a space.
 SPACE = "▁"
 #: Characters that are taken together; a longer text is cut between words.
-PART = 1 << 20
+PART = 1 << 19
+#: Documents that are handed back to Spark together.
+ROWS = 128
 #: Words whose ids a Python worker remembers, and the most characters of them; beyond either it starts anew.
 REMEMBERED = 300_000
 REMEMBERED_CHARS = 5_000_000
@@ -83,6 +85,30 @@ class Table:
         return out
 
 
+class Surfaces:
+    """The text that each id stands for."""
+
+    def __init__(self, model: bytes):
+        p = sentencepiece.SentencePieceProcessor(model_proto=model)
+        ids = range(p.get_piece_size())
+        special = {i for i in ids if p.is_byte(i) or p.is_control(i) or p.is_unknown(i) or p.is_unused(i)}
+        names = [p.id_to_piece(i) for i in ids]
+        self.spaced = {i for i in ids if i not in special and names[i][0] == SPACE}
+        self.of_id = [name.replace(SPACE, " ").encode() for name in names]
+        for i in special:
+            self.of_id[i] = b"" if p.is_control(i) or p.is_unused(i) else p.decode([i]).encode()
+        for value, i in enumerate(i for i in ids if p.is_byte(i)):
+            self.of_id[i] = bytes([value])
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of a document's ids; bytes that are no UTF-8 become U+FFFD, one each."""
+        ids = ids.tolist()
+        raw = b"".join(map(self.of_id.__getitem__, ids))
+        # The space that encoding put before the text goes again.
+        first = next((i for i in ids if self.of_id[i]), None)
+        return (raw[1:] if first in self.spaced else raw).decode("utf-8", "each_byte")
+
+
 class Vocabulary:
     """The pieces of a model as tables for merging.
 
@@ -128,13 +154,6 @@ class Vocabulary:
                 for part in (name[:cut], name[-cut:]):
                     if part in symbols and symbols[part] < n and rank[symbols[part]] >= rank[symbols[name]]:
                         self.eager[symbols[part]] = True
-        self.spaced = {i for name, i in symbols.items() if name[0] == SPACE}
-        surfaces = [name.replace(SPACE, " ").encode() for name in names]
-        for i in special:
-            surfaces[i] = b"" if p.is_control(i) or p.is_unused(i) else p.decode([i]).encode()
-        for value, i in enumerate(self.byte_ids.tolist()):
-            surfaces[i] = bytes([value])
-        self.surfaces = surfaces
         self.remembered: dict[str, bytes] = {}
         self.remembered_chars = 0
 
@@ -297,15 +316,6 @@ class Vocabulary:
         flush()
         return [b"".join(parts) for parts in out]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of a document's ids; bytes that are no UTF-8 become U+FFFD, one each."""
-        surfaces = self.surfaces
-        ids = ids.tolist()
-        raw = b"".join(map(surfaces.__getitem__, ids))
-        # The space that encoding put before the text goes again.
-        first = next((i for i in ids if surfaces[i]), None)
-        return (raw[1:] if first in self.spaced else raw).decode("utf-8", "each_byte")
-
 
 @lru_cache(maxsize=2)
 def vocabulary(model: bytes) -> Vocabulary:
@@ -313,6 +323,11 @@ def vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
+@lru_cache(maxsize=2)
+def surfaces(model: bytes) -> Surfaces:
+    return Surfaces(model)
+
+
 def _content(path: str) -> bytes:
     with open(path, "rb") as f:
         return f.read()
@@ -329,8 +344,8 @@ def encode(docs: DataFrame, model_at: str, text: str = "text", out: str = "ids")
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            rows = vocabulary(model).encode(t.as_py() for t in batch)
+        for part in (batch[i:i + ROWS] for batch in batches for i in range(0, len(batch), ROWS)):
+            rows = vocabulary(model).encode(t.as_py() for t in part)
             edges = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows], dtype=np.int64)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(edges), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
@@ -347,9 +362,9 @@ def decode(docs: DataFrame, model_at: str, ids: str = "ids", out: str = "decoded
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            values, edges = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
-            yield pa.array([vocabulary(model).decode(values[i:j]) for i, j in zip(edges, edges[1:])], pa.string())
+        for part in (batch[i:i + ROWS] for batch in batches for i in range(0, len(batch), ROWS)):
+            values, edges = part.values.to_numpy(zero_copy_only=False), part.offsets.to_numpy()
+            yield pa.array([surfaces(model).decode(values[i:j]) for i, j in zip(edges, edges[1:])], pa.string())
 
     given = F.coalesce(F.col(ids), F.array().cast("array<int>"))
     return docs.withColumn(out, texts.asNondeterministic()(given))
