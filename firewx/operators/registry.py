@@ -8,8 +8,12 @@ with the smallest name, then the smallest country (nulls last).
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 _VALUE_COLUMNS = ["name", "country", "lon", "lat", "timezone", "elevation_m"]
 
@@ -74,3 +78,34 @@ def version_at(facts: DataFrame, stations: DataFrame, station_col: str, instant:
     for c in columns:
         out = out.withColumnRenamed(f"_s_{c}", f"station_{c}")
     return out.drop("_sid", "_from", "_to", "_at")
+
+
+@F.pandas_udf(BooleanType())
+def _other_name(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Whether two names differ by more than surrounding spaces, case and the way accents are written."""
+    def plain(name: str | None) -> str | None:
+        return None if name is None else unicodedata.normalize("NFC", name.strip(" ").lower())
+
+    return pd.Series([x is not None and y is not None and plain(x) != plain(y) for x, y in zip(a, b)], dtype=bool)
+
+
+def conflicts(reports: DataFrame, stations: DataFrame) -> DataFrame:
+    """Where stations report another position, name or country than the registry has for them.
+
+    ``reports`` holds ``id, dt, name, country, lon, lat``; those without id or time take no part.  Each is compared with the
+    registry version in effect at its time.  A value missing on either side is no difference.  Returns
+    a row per station and version with a difference, and per station with reports that no
+    version covers: ``station_id, version_from, records, moved, renamed, recoded``.
+    """
+    reports = reports.where(F.col("id").isNotNull() & F.col("dt").isNotNull())
+    at = version_at(reports, stations, "id", F.timestamp_seconds(F.col("dt").cast("long")),
+                    ["valid_from", "name", "country", "lon", "lat"])
+    differs = lambda c: F.coalesce(F.col(c) != F.col(f"station_{c}"), F.lit(False))
+    count = lambda c: F.sum(c.cast("long"))
+    # Few names remain per station and version, so few are compared outside the JVM.
+    named = at.groupBy("id", "station_valid_from", "name", "station_name").agg(
+        F.count("*").alias("records"), count(differs("lon") | differs("lat")).alias("moved"), count(differs("country")).alias("recoded"))
+    named = named.withColumn("renamed", F.when(_other_name("name", "station_name"), F.col("records")).otherwise(0))
+    totals = named.groupBy(F.col("id").alias("station_id"), F.col("station_valid_from").alias("version_from")).agg(
+        *[F.sum(c).alias(c) for c in ("records", "moved", "renamed", "recoded")])
+    return totals.where(F.col("version_from").isNull() | (F.col("moved") + F.col("renamed") + F.col("recoded") > 0))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firewx.functions import indices
-from firewx.operators import audit, dedupe, registry, scoring, sequences
+from firewx.operators import audit, dedupe, nearby, registry, scoring, sequences
 from firewx.plans import records, tables
 from firewx.schema import ALERT_LEVELS
 from firewx.session import materialize
@@ -238,6 +238,23 @@ def country_daily_alerts(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("alerts"), F.count_distinct("station_id").alias("stations"))
 
 
+def alert_corroboration(spark: SparkSession, base: str, km: float = 500.0, seconds: int = 10_800) -> DataFrame:
+    """Each fire alert with a position, and how many stations near it in place and time reported and alerted too."""
+    dec = records.decoded(tables.topic(spark, base), ["partition", "offset"])
+    scored = scoring.score_observations(dec, keep=["partition", "offset"], prefix="data", extra=[
+        F.col(f"data.{path}").alias(name) for path, name in (("id", "id"), ("dt", "dt"), ("coord.lon", "lon"), ("coord.lat", "lat"))])
+    rows = scored.select("partition", "offset", "id", "dt", "lon", "lat", "fwi_level").where("id is not null and dt is not null")
+    return nearby.corroboration(materialize(rows, "placed-records"), km, seconds)
+
+
+def registry_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Stations whose reports contradict the registry version in effect, or that no version covers."""
+    dec = records.decoded(tables.topic(spark, base), [])
+    reports = dec.select(*[F.col(f"data.{path}").alias(name) for path, name in (
+        ("id", "id"), ("dt", "dt"), ("name", "name"), ("sys.country", "country"), ("coord.lon", "lon"), ("coord.lat", "lat"))])
+    return registry.conflicts(reports, tables.stations(spark, base))
+
+
 def alert_stations_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct alerting stations per UTC day (HyperLogLog++, error ``rsd``)."""
     a = _alert_records(spark, base).filter(F.col("id").isNotNull() & F.col("dt").isNotNull())
