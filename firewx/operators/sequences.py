@@ -90,7 +90,8 @@ def transitions(records: DataFrame, levels: Sequence[str] = ALERT_LEVELS,
 ALL_LEVEL_RANK = {"Low": 0, "Moderate": 1, "High": 2, "Very-High": 3, "Extreme": 4}
 
 
-def _rank(level: Column) -> Column:
+def level_rank(level: Column) -> Column:
+    """The rank of a danger level, 0 for the lowest; null for none."""
     out = F.when(F.lit(False), F.lit(None).cast("int"))
     for name, rank in ALL_LEVEL_RANK.items():
         out = out.when(level == F.lit(name), F.lit(rank))
@@ -106,7 +107,7 @@ def level_changes(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
     """
     seq = with_predecessor(records, "station_id", RECORD_ORDER, ["fwi_level"], "dt", bucket_seconds)
     changed = F.col("prev_exists") & (F.col("fwi_level") != F.col("prev_fwi_level"))
-    direction = F.when(_rank(F.col("fwi_level")) > _rank(F.col("prev_fwi_level")), F.lit("up")) \
+    direction = F.when(level_rank(F.col("fwi_level")) > level_rank(F.col("prev_fwi_level")), F.lit("up")) \
         .otherwise(F.lit("down"))
     return seq.filter(changed).select(
         "partition", "offset", "station_id", "dt", F.col("prev_fwi_level").alias("prev_level"),

@@ -22,6 +22,7 @@ from firewx.operators import scoring
 from firewx.plans import landing_jobs, records, topic_jobs
 from firewx.schema import ALERT_LEVELS
 from firewx.sources import codec
+from firewx.sources.merged_table import MergedTable
 from firewx.streaming import landing, runner, stateful
 
 OBSERVATION_KEYS = ["partition", "offset"]
@@ -197,12 +198,9 @@ def _update_table(spark: SparkSession, agg: DataFrame, key: Sequence[str], colum
                   checkpoint: str | None, trigger: dict | None) -> DataFrame:
     """Run an update-mode aggregation into a keyed table and return the merged table."""
     folder, ckpt = runner.places(spark, label, folder, checkpoint)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        runner.write_batch(batch, folder, batch_id)
-
-    runner.run(agg.writeStream.outputMode("update").foreachBatch(write), ckpt, trigger)
-    return runner.latest_per_key(runner.read_batches(spark, folder), key, columns)
+    table = MergedTable(folder, lambda rows: runner.latest_per_key(rows, key, columns))
+    runner.run(agg.writeStream.outputMode("update").foreachBatch(table.write), ckpt, trigger)
+    return _read(spark, table, agg)
 
 
 def sliding_counts(alerts: DataFrame, length: str = "1 hour", slide: str = "15 minutes",
@@ -271,12 +269,19 @@ def _merge_table(spark: SparkSession, rows: DataFrame, merge, label: str, folder
                  checkpoint: str | None, trigger: dict | None) -> DataFrame:
     """Write each micro-batch's per-key partial rows (idempotently) and return the merged table."""
     folder, ckpt = runner.places(spark, label, folder, checkpoint)
+    table = MergedTable(folder, merge)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        runner.write_batch(merge(batch), folder, batch_id)
+        table.write(merge(batch), batch_id)
 
     runner.run(rows.writeStream.foreachBatch(write), ckpt, trigger)
-    return merge(runner.read_batches(spark, folder).drop(runner.BATCH_COL))
+    return _read(spark, table, rows)
+
+
+def _read(spark: SparkSession, table: MergedTable, like: DataFrame) -> DataFrame:
+    """The merged table, empty if no record has arrived yet."""
+    now = table.read(spark)
+    return table.merge(spark.createDataFrame([], like.schema).withColumn(runner.BATCH_COL, F.lit(0))) if now is None else now
 
 
 def _event_rows(topic: DataFrame) -> DataFrame:
@@ -308,9 +313,16 @@ def upsert_observations_by_event(spark: SparkSession, base: str, source: DataFra
                         "fwi", "fwi_level", "versions")
 
 
-def merge_latest_level(rows: DataFrame) -> DataFrame:
-    """Per station: the row with the greatest ``dt`` (ties: earliest arrival, then partition, offset)."""
-    cols = ["dt", "timestamp", "partition", "offset", "name", "fwi_level"]
+def station_levels(topic: DataFrame) -> DataFrame:
+    """Scored records with a station and time, with what orders them."""
+    s = records.scored(topic, ["partition", "offset", "timestamp"])
+    return s.filter(F.col("id").isNotNull() & F.col("dt").isNotNull()).select(
+        F.col("id").alias("station_id"), "dt", "timestamp", "partition", "offset", "name", "fwi_level")
+
+
+def merge_latest_level(rows: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Per station: the row with the greatest ``dt`` (ties: earliest arrival, then partition, offset), with ``more`` of its columns."""
+    cols = ["dt", "timestamp", "partition", "offset", "name", "fwi_level", *more]
     order = F.struct(F.col("dt"), -F.unix_micros("timestamp"), -F.col("partition"), -F.col("offset"))
     g = rows.groupBy("station_id").agg(F.max_by(F.struct(*cols), order).alias("_v"))
     return g.select("station_id", *[F.col("_v")[c].alias(c) for c in cols])
@@ -319,9 +331,7 @@ def merge_latest_level(rows: DataFrame) -> DataFrame:
 def latest_level_per_station(spark: SparkSession, base: str, source: DataFrame | None = None, folder: str | None = None,
                              checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Each station's latest observation and level, upserted as records stream in."""
-    s = records.scored(_topic(spark, base, source), ["partition", "offset", "timestamp"])
-    rows = s.filter(F.col("id").isNotNull() & F.col("dt").isNotNull()).select(
-        F.col("id").alias("station_id"), "dt", "timestamp", "partition", "offset", "name", "fwi_level")
+    rows = station_levels(_topic(spark, base, source))
     table = _merge_table(spark, rows, merge_latest_level, "latest-level", folder, checkpoint, trigger)
     return table.select("station_id", "dt", "partition", "offset", "name", "fwi_level")
 

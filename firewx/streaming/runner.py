@@ -9,11 +9,10 @@ Three sink shapes cover every feed of the package:
 * **Multi-feed jobs** write from ``foreachBatch``.  Each feed of micro-batch
   ``n`` goes to ``<feed>/batch_id=n`` with overwrite, so replaying a batch
   after a failure replaces its output instead of adding to it.
-* **Keyed tables** (upserts, windowed counts in update mode) are kept as
-  merge-on-read tables: each micro-batch writes its rows for the keys it
-  touched to ``batch_id=n`` (idempotent as above), and the table is read by
-  keeping, per key, the row of the latest batch (or by merging partial rows).  Reading is one aggregation keyed by the table key, so the
-  merge is distributed like any other.
+* **Keyed tables** (upserts, windowed counts in update mode) are merged tables
+  (:mod:`firewx.sources.merged_table`): each micro-batch adds its rows for the keys
+  it touched, and reading keeps, per key, the row of the latest batch or merges
+  partial rows.
 
 The checkpoint folder of a query must be on shared storage; by default it is
 a fresh folder below the session's ``spark.checkpoint.dir``.

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import os
+import unicodedata
 from collections import Counter, defaultdict
+from datetime import datetime, timezone
 
 import pandas as pd
 import pyarrow.parquet as pq
 
 import brute_force as bf
-from firewx.plans import registry_jobs, topic_jobs
+from firewx.operators import registry
+from firewx.plans import registry_jobs, tables, topic_jobs
 
 
 def _versions(base):
@@ -85,7 +88,55 @@ def test_history_laws(spark, data_dir):
 
 
 def test_history_rewrite_is_idempotent(spark, small_dir, tmp_path):
-    path = str(tmp_path / "history")
-    for _ in range(2):
-        registry_jobs.write_table(registry_jobs.station_registry_history(spark, small_dir), path)
-    assert spark.read.parquet(path).count() == registry_jobs.station_registry_history(spark, small_dir).count()
+    runs = [registry_jobs.station_registry_history(spark, small_dir, str(tmp_path / "history")).collect() for _ in range(2)]
+    assert sorted(map(str, runs[0])) == sorted(map(str, runs[1]))
+    assert len(runs[0]) == registry.history(tables.stations(spark, small_dir)).count()
+
+
+def plain_conflicts(reports, stations):
+    """Reports compared one by one with the version in effect."""
+    def plain(name):
+        return unicodedata.normalize("NFC", name.strip(" ").lower())
+
+    versions = {}
+    for s in sorted(set(stations), key=lambda s: (s.name, s.country is None, s.country or ""), reverse=True):
+        versions.setdefault(s.station_id, {})[s.updated_at] = s
+    out = {}
+    for r in reports:
+        if r.id is None or r.dt is None:
+            continue
+        at = datetime.fromtimestamp(r.dt, timezone.utc).replace(tzinfo=None)
+        start = max((t for t in versions.get(r.id, {}) if t <= at), default=None)
+        row = out.setdefault((r.id, start), [0, 0, 0, 0])
+        row[0] += 1
+        if start is not None:
+            s = versions[r.id][start]
+            differs = lambda a, b: a is not None and b is not None and a != b
+            row[1] += differs(r.lon, s.lon) or differs(r.lat, s.lat)
+            row[2] += r.name is not None and s.name is not None and plain(r.name) != plain(s.name)
+            row[3] += differs(r.country, s.country)
+    return {k: tuple(v) for k, v in out.items() if k[1] is None or any(v[1:])}
+
+
+def keyed(df):
+    rows = [tuple(r) for r in df.collect()]
+    assert len(rows) == len({r[:2] for r in rows})
+    return {r[:2]: r[2:] for r in rows}
+
+
+def test_conflicts_on_stored_records(spark, data_dir):
+    reports = topic_jobs.decode_observations(spark, data_dir).selectExpr(
+        "data.id", "data.dt", "data.name", "data.sys.country", "data.coord.lon", "data.coord.lat").collect()
+    want = plain_conflicts(reports, tables.stations(spark, data_dir).collect())
+    assert want and keyed(topic_jobs.registry_conflicts(spark, data_dir)) == want
+
+
+def test_names_differ_only_beyond_spaces_case_and_accents(spark):
+    # Made-up station names; the second and third are the first with a composed and a decomposed accent.
+    reports = spark.createDataFrame(
+        [(1, 100, n, None, 1.0, 2.0) for n in (" kéln ", "KÉLN", "kéln", "keln", None, "ké‍ln")] + [(2, 5, "x", "DE", 0.0, 0.0), (1, 5, "x", "DE", 0.0, 0.0)],
+        "id int, dt int, name string, country string, lon float, lat float")
+    start = datetime(1970, 1, 1, 0, 1)
+    stations = spark.createDataFrame([(1, "Kéln", "DE", 1.0, None, 0, 0, start)],
+                                     "station_id long, name string, country string, lon float, lat float, timezone int, elevation_m int, updated_at timestamp")
+    assert keyed(registry.conflicts(reports, stations)) == {(1, start): (6, 0, 2, 0), (2, None): (1, 0, 0, 0), (1, None): (1, 0, 0, 0)}
