@@ -32,11 +32,13 @@ def _entries(df: DataFrame, source: str, arrived: str, place: tuple[Column, Colu
 
 
 def merge_entries(entries: DataFrame) -> DataFrame:
-    """One row per station and time: the values that arrived last, and which sources hold any."""
-    last = F.max_by(F.struct(*_VALUES), F.col("arrival")).alias("_v")
+    """One row per station and time: the values that arrived last, and which sources hold any.
+
+    Should entries that arrived as one have different values, the greatest ones count, nulls being the least.
+    """
     merged = entries.groupBy("station_id", "dt").agg(
-        F.max("arrival").alias("arrival"), last, *[F.max(f"in_{s}").alias(f"in_{s}") for s in SOURCES])
-    return merged.select("station_id", "dt", "arrival", *[F.col("_v")[c].alias(c) for c in _VALUES], *[f"in_{s}" for s in SOURCES])
+        F.max(F.struct("arrival", *_VALUES)).alias("_v"), *[F.max(f"in_{s}").alias(f"in_{s}") for s in SOURCES])
+    return merged.select("station_id", "dt", *[F.col("_v")[c].alias(c) for c in ("arrival", *_VALUES)], *[f"in_{s}" for s in SOURCES])
 
 
 def entries(spark: SparkSession, base: str) -> DataFrame:

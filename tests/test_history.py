@@ -34,7 +34,7 @@ def plain_history(base):
                           r["name"], values, plain_scoring.score(*values)["fwi_level"]))
     best, held = {}, {}
     for station, dt, order, source, name, values, level in found:
-        order = (order[0].tz_localize(None), *order[1:])
+        order = (order[0].tz_localize(None), *order[1:], *[(x is not None, math.inf if x != x else x) for x in (name, *values)])
         key = int(station), int(dt)
         held.setdefault(key, set()).add(source)
         if key not in best or order > best[key][0]:
