@@ -63,7 +63,10 @@ popup promo promoted recommended related share sharing sidebar signup social spo
 #: Parts that say so only together; page builders wrap every paragraph in a widget.
 WIDGET_AREA = frozenset(["widget", "area"])
 #: Parts of class names that speak of the page or its text, whatever stands beside them.
-TEXT_NAMES = frozenset("article body content entry has layout main no page post text with without wrapper".split())
+TEXT_NAMES = frozenset("article body content entry layout main page post text wrapper".split())
+#: Parts that say what an element lacks or what it lies beside, and those before the name of a subject: neither tells what the element is.
+TURNED = frozenset("has hide is no not with without".split())
+SUBJECT = frozenset("category format label tag term topic".split())
 
 #: Comments, tags (those with an odd quote up to their next ">") and declarations; no part is ever read twice.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+>|[^<>]*+>)|<[!?/][^<>]*+>""", re.DOTALL)
@@ -131,9 +134,14 @@ def _declared_aside(tag: str, attributes: str) -> bool:
         return True
     if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", given.get("style", "")):
         return True
+    if tag == "article":
+        return False
     for name in f"{given.get('class', '')} {given.get('id', '')}".split():
         parts = _NAME_PART.findall(name)
-        if parts and parts[-1] in ASIDE_NAMES:
+        if not parts or TURNED.intersection(parts) or len(parts) > 1 and parts[0] in SUBJECT:
+            continue
+        # "post-comments" are comments, and so is a "comment-body".
+        if parts[0] in ASIDE_NAMES or parts[-1] in ASIDE_NAMES:
             return True
         if not TEXT_NAMES.intersection(parts) and (ASIDE_NAMES.intersection(parts) or WIDGET_AREA.issubset(parts)):
             return True

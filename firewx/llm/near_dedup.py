@@ -133,41 +133,47 @@ def _confirmed(rows: DataFrame, percent: int) -> DataFrame:
                 sets.append(np.frombuffer(s, np.uint64))
         yield links()
 
-    return rows.repartition("pair").sortWithinPartitions("pair").mapInPandas(compare, "a binary, b binary")
+    return rows.repartition("pair").sortWithinPartitions("pair").mapInPandas(compare, "a long, b long")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """``wanted`` (key, node and more) with the shingles of each node's document as ``set``."""
+    """``wanted`` (key, digest and more) with the shingles of each document as ``set``."""
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             sets = [shingles(t, words) for t in frame.pop("text")]
-            same = [digest(s) == node for s, node in zip(sets, frame["node"])]  # a key may occur with other texts
+            same = [digest(s) == node for s, node in zip(sets, frame["digest"])]  # a key may occur with other texts
             yield frame.assign(set=[s.tobytes() for s in sets])[same]
 
     texts = docs.select(F.col(key).alias("_key"), T.whole(F.col(text)).cast("binary").alias("text"))
+    texts = T.likely_among(texts, F.col("_key"), wanted.select("key"))
     rows = wanted.join(texts, F.col("_key").eqNullSafe(F.col("key"))).drop("key", "_key")
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
     return rows.mapInPandas(read, f"{fields}, set binary")
 
 
-def _loose(members: DataFrame) -> DataFrame:
-    """``(node, component)``: nodes of ``members`` (node, band) that bands connect."""
-    hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    return components(members.join(hubs, "band").select(F.col("hub").alias("a"), F.col("node").alias("b")))
+def _shared(members: DataFrame) -> DataFrame:
+    """``members`` (node, band) whose band has others too, with the smallest of its nodes as ``hub``."""
+    hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last")
+    hubs = materialize(hubs, "hubs")
+    return T.likely_among(members, F.col("band"), hubs.select("band")).join(hubs, "band")
+
+
+def _loose(shared: DataFrame) -> DataFrame:
+    """``(node, component)``: nodes that the bands of ``shared`` (node, hub) connect."""
+    return components(shared.select(F.col("hub").alias("a"), F.col("node").alias("b")))
 
 
 def _in_blocks(loose: DataFrame, nodes: DataFrame) -> DataFrame:
     """``loose`` with the key of each node, its block and the number of ``blocks`` of its component."""
-    sized = loose.join(nodes.select("node", "key", "n"), "node")
+    sized = loose.join(nodes.select("node", "digest", "key", "n"), "node")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum(F.greatest("n", F.lit(LEAST_COUNTED))) / BLOCK).cast("int").alias("blocks"))
     return sized.join(blocks, "component").select(
-        "key", "node", "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
+        "key", "node", "digest", "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
 
 
 def _meeting(others: Column) -> Column:
     """Names of the pairs of blocks in which a row's block meets the blocks ``others``."""
-    return F.transform(others, lambda other: F.concat(
-        F.col("component"), F.encode(F.concat_ws(":", F.least("block", other), F.greatest("block", other)), "utf-8")))
+    return F.transform(others, lambda other: F.concat_ws(":", "component", F.least("block", other), F.greatest("block", other)))
 
 
 def groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
@@ -184,29 +190,30 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int
     sketches = materialize(_sketches(docs, key, text, words), "sketches")
     nodes = sketches.where("n_shingles > 0").groupBy("node").agg(
         F.min("key").alias("key"), F.max("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    nodes = materialize(nodes, "nodes")
+    # Numbered once and stored: the tables that follow hold numbers instead of digests.
+    nodes = materialize(nodes.withColumnRenamed("node", "digest").withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     def links(blocked: DataFrame, others: Column) -> DataFrame:
         sets = _full_sets(docs, blocked, key, text, words)
         return _confirmed(sets.select("node", "set", F.explode(_meeting(others)).alias("pair")), percent)
 
-    members = nodes.select("node", F.explode("bands").alias("band"))
-    blocked = materialize(_in_blocks(_loose(members), nodes), "blocks")
+    shared = materialize(_shared(nodes.select("node", F.explode("bands").alias("band"))), "shared-bands")
+    blocked = materialize(_in_blocks(_loose(shared), nodes), "blocks")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     first = materialize(links(blocked, F.when(F.col("block") == 0, every).otherwise(F.array(F.lit(0)))), "links")
     joined = components(first)
 
     label = F.coalesce("component", "node")
     large = blocked.where("blocks > 1").select("node").join(joined, "node", "left").select("node", label.alias("component"))
-    placed = members.join(large, "node")
+    placed = shared.join(large, "node")
     open_bands = placed.groupBy("band").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
-    rest = materialize(placed.join(open_bands, "band").select("node", "band"), "open")
+    rest = materialize(placed.join(open_bands, "band").select("node", "hub"), "open")
     if not rest.isEmpty():
         joined = components(first.union(links(_in_blocks(_loose(rest), nodes), every)))
 
-    joined = nodes.select("node", "key").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    joined = nodes.select("node", "digest", "key").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = joined.groupBy("component").agg(F.min("key").alias("component_id"))
-    found = joined.join(least, "component").select("node", "component_id")
+    found = joined.join(least, "component").select(F.col("digest").alias("node"), "component_id")
     out = sketches.drop("bands").join(found, "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("key"))
     return out.select(F.col("key").alias(key), "n_shingles", component.alias("component_id"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -37,13 +38,32 @@ BATCH_TOKENS = 1_000_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Control strings that texts may hold, with their ids.
 CONTROL = {"<|endoftext|>": 50256}
+#: Runs of white space that are too long for the split pattern, which tries every shorter one.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoding(ranks: bytes, split: str = SPLIT) -> tiktoken.Encoding:
     """The tokenizer of a rank file's content; built once in each Python worker."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=CONTROL)
+    return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=merges, special_tokens=CONTROL)
+
+
+def token_ids(ranks: bytes, text: str) -> bytes:
+    """The ids of a text as little-endian 32-bit numbers.
+
+    A very long run of white space is encoded apart from the rest, which gives the same ids: its last
+    character belongs to what follows, unless that is a control string or the end.
+    """
+    ids = lambda part, split=SPLIT: encoding(ranks, split).encode_to_numpy(part, allowed_special="all").astype("<u4").tobytes()
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end()
+        if end < len(text) and not text.startswith(tuple(CONTROL), end):
+            end -= 1
+        parts += [ids(text[at:run.start()]), ids(text[run.start():end], r"[\s\S]+")]
+        at = end
+    return b"".join([*parts, ids(text[at:])])
 
 
 def pieces(docs: DataFrame, ranks_at: str, key: str = "doc_id", text: str = "text",
@@ -66,7 +86,7 @@ def pieces(docs: DataFrame, ranks_at: str, key: str = "doc_id", text: str = "tex
         rows, held = [], 0
         for batch in batches:
             for k, t in zip(batch["key"], batch["text"]):  # one text at a time leaves the Arrow batch
-                ids = encoding(ranks).encode_to_numpy(t.as_py(), allowed_special="all").astype("<u4").tobytes() + end
+                ids = token_ids(ranks, t.as_py()) + end
                 n = len(ids) // 4
                 rows += [(k.as_py(), i, min(max_len, n - i), n, ids[4 * i:4 * (i + max_len)]) for i in range(0, n, max_len)]
                 held += n

@@ -25,13 +25,23 @@ MIN_WORDS = 20
 MAX_REPEATED = 30
 #: Share of a document's characters that removed lines may hold.
 MAX_LOST = 0.5
-#: Phrases of page furniture, lower case; a line of few words that holds one fails.
-BOILERPLATE = ("cookie", "javascript", "terms of use", "terms of service", "privacy policy",
-               "all rights reserved", "lorem ipsum", "sign up", "log in", "subscribe to")
+#: Phrases that only page furniture uses, in English, German, French and Spanish, lower case; a line of few words that holds one fails.
+BOILERPLATE = (
+    "accept all cookies", "accept cookies", "cookie policy", "cookie settings", "uses cookies", "we use cookies",
+    "enable javascript", "javascript is disabled", "all rights reserved", "privacy policy", "terms of service", "terms of use",
+    "lorem ipsum", "log in to your account", "sign up for our", "sign up now", "subscribe to our",
+    "alle cookies akzeptieren", "cookie-einstellungen", "verwendet cookies", "verwenden cookies", "javascript aktivieren", "aktivieren sie javascript",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "abonnieren sie unseren", "newsletter abonnieren",
+    "accepter les cookies", "utilise des cookies", "utilisons des cookies", "activer javascript", "activez javascript",
+    "tous droits réservés", "politique de confidentialité", "conditions d'utilisation", "mentions légales", "abonnez-vous à notre",
+    "aceptar cookies", "aceptar las cookies", "utiliza cookies", "utilizamos cookies", "activar javascript", "active javascript",
+    "todos los derechos reservados", "política de privacidad", "política de cookies", "términos de uso", "condiciones de uso", "suscríbete a nuestro")
 #: Lines of at most this many words can be boilerplate as a whole.
 SHORT_LINE = 30
 
 _SYMBOLS = "#*$%&|<>"
+#: The phrases as whole words.
+_FURNITURE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
 
 
 def repeated_words(words: Column) -> Column:
@@ -79,7 +89,7 @@ def line_fails(line: Column) -> Column:
         navigation = F.regexp_count(line, F.lit("[|»›•·]")) * 3 >= n_words
         symbols = F.regexp_count(line, F.lit("[#*$%&<>!]{2,}")) * 3 >= n_words
         unpunctuated = (n_words >= 12) & ~line.rlike("[.!?;:,…。！？؟।]")
-        furniture = (n_words <= SHORT_LINE) & F.lower(line).rlike("|".join(BOILERPLATE))
+        furniture = (n_words <= SHORT_LINE) & F.lower(line).rlike(_FURNITURE)
         return (n_words > 0) & (navigation | symbols | unpunctuated | furniture)
 
     return T.let(F.regexp_count(line, F.lit(T.WORD)), rules)

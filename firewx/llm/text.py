@@ -51,3 +51,23 @@ def window_hashes(items: Column, size: int) -> Column:
     while step < size:
         out, step = doubled(out, step), 2 * step
     return out
+
+
+#: Bits of the filter that :func:`likely_among` broadcasts: 16 MB at most, however many keys there are.
+FILTER_BITS = 1 << 27
+_WORD_BITS = 1 << 15  # bits in a bitmap of Spark's aggregate
+
+
+def likely_among(df: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is the value of a row of ``wanted`` (one column), and a few others.
+
+    Before a join with ``wanted`` this keeps most rows without a partner out of the shuffle.  Every row
+    with a partner stays.  Far more than 100 million wanted keys would let most rows pass.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    at = place(F.col(wanted.columns[0]))
+    words = wanted.groupBy(F.floor(at / _WORD_BITS).alias("_word")).agg(F.bitmap_construct_agg(at % _WORD_BITS).alias("_bits"))
+    bit = F.col("_at") % _WORD_BITS
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    placed = df.withColumn("_at", place(key)).withColumn("_word", F.floor(F.col("_at") / _WORD_BITS))
+    return placed.join(F.broadcast(words), "_word").where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*df.columns)

@@ -68,3 +68,9 @@ def test_odd_rows(spark):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert language.learn(unlabelled) == ()
     assert {r["lang_pred"] for r in language.identify(docs, ()).collect()} == {"und"}
+
+
+def test_a_filter_on_the_language_runs_the_model_once(spark):
+    docs = spark.createDataFrame([(1, "the cat")], "doc_id long, text string")
+    known = language.identify(docs, (("en", " the cat "),)).where("lang_pred != 'und'").select("doc_id", "lang_pred")
+    assert known._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1

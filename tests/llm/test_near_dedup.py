@@ -78,3 +78,16 @@ def test_signature_estimates_similarity():
     a, b = x[:20_000], x[5_000:25_000]  # 15,000 of 25,000 in common
     same = np.mean([np.mean(near_dedup.signature(a + np.uint64(i)) == near_dedup.signature(b + np.uint64(i))) for i in range(20)])
     assert abs(same - 0.6) < 0.04
+
+
+def test_filter_before_a_join_keeps_every_partner_and_few_others(spark):
+    from pyspark.sql import functions as F
+
+    from firewx.llm import text
+
+    rows = spark.range(200_000).withColumn("key", F.when(F.col("id") % 1000 > 0, F.col("id").cast("string")))
+    wanted = spark.range(0, 200_000, 7).select(F.col("id").cast("string").alias("key"))
+    kept = text.likely_among(rows, F.col("key"), wanted)
+    partners = wanted.join(rows, "key").count()
+    assert kept.columns == rows.columns and kept.join(wanted, "key", "left_semi").count() == partners
+    assert partners <= kept.count() < 1.01 * partners + 300

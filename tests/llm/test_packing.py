@@ -67,3 +67,13 @@ def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     packing.pieces(docs, packing.rank_file()).write.parquet(str(tmp_path / "cut"))
     assert packing.pack(spark.read.parquet(str(tmp_path / "cut"))).count() == 0
+
+
+@pytest.mark.parametrize("space", [" ", "\n", " \t", "　"])
+def test_a_very_long_run_of_white_space(space):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    with open(packing.rank_file(), "rb") as f:
+        ranks = f.read()
+    run = space * (1_000_000 // len(space))
+    for text in (run, f"before{run}after  it", f"a{run}\x1cb", f"ends{run}<|endoftext|>{run}"):
+        assert np.frombuffer(packing.token_ids(ranks, text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids

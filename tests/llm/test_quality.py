@@ -73,3 +73,12 @@ def test_documents_that_lose_too_much_are_rejected(spark):
     rows = quality.assess(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     assert [r["kept"] for r in rows] == [True, False]
     assert menu.strip() not in rows[0]["clean_text"] and GOOD in rows[0]["clean_text"]
+
+
+@pytest.mark.parametrize("line, fails", [
+    ("The analog input is read by the second board.", False), ("Bake each cookie for ten minutes, then let it cool.", False),
+    ("He wrote the page in javascript, and it worked.", False), ("This site uses cookies.", True),
+    ("Diese Website verwendet Cookies.", True), ("Alle Rechte vorbehalten.", True), ("Nous utilisons des cookies.", True),
+    ("Tous droits réservés.", True), ("Utilizamos cookies para mejorar.", True), ("Todos los derechos reservados.", True)])
+def test_phrases_of_page_furniture(spark, line, fails):
+    assert spark.range(1).select(quality.line_fails(F.lit(line))).first()[0] is fails
