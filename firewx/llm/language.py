@@ -159,7 +159,7 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], text: str =
             yield pd.DataFrame([classify(t, phrases) for t in batch], columns=["lang_pred", "score"])
 
     # Marked so that a filter on the result doesn't make Spark run the model twice.
-    return (docs.withColumn("_language", predict.asNondeterministic()(T.whole(F.col(text))))
+    return (T.to_python(docs).withColumn("_language", predict.asNondeterministic()(T.whole(F.col(text))))
             .withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")})
             .drop("_language"))
 

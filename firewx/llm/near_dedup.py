@@ -80,7 +80,7 @@ def _sketches(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
                                 "n_shingles": [len(s) for s in sets],
                                 "bands": [bands(s) if len(s) else [] for s in sets]})
 
-    given = docs.select(F.col(key).cast("string").alias("key"), T.whole(F.col(text)).cast("binary").alias("text"))
+    given = T.to_python(docs).select(F.col(key).cast("string").alias("key"), T.whole(F.col(text)).cast("binary").alias("text"))
     out = given.mapInPandas(sketch, "key string, node binary, n_shingles long, bands array<long>")
     return out.withColumn("key", F.col("key").cast(docs.schema[key].dataType))
 

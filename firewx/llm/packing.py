@@ -97,7 +97,7 @@ def pieces(docs: DataFrame, ranks_at: str, key: str = "doc_id", text: str = "tex
             yield pa.record_batch(list(zip(*rows)), schema=schema)
 
     # Keys travel as text, so that any type, and null, comes back as it was.
-    given = docs.select(F.col(key).cast("string").alias("key"), T.whole(F.col(text)).alias("text"))
+    given = T.to_python(docs).select(F.col(key).cast("string").alias("key"), T.whole(F.col(text)).alias("text"))
     out = given.mapInArrow(cut, "key string, start long, length long, doc_tokens long, ids binary")
     return out.select(F.col("key").cast(docs.schema[key].dataType).alias(key), "start", "length", "doc_tokens", "ids")
 

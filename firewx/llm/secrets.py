@@ -135,7 +135,7 @@ def scan(docs: DataFrame, text: str = "text", out: str = "secrets") -> DataFrame
     A null or empty text has an empty array.
     """
     spans = F.pandas_udf(_spans, SPANS)
-    return docs.withColumn(out, spans(T.whole(F.col(text))))
+    return T.to_python(docs).withColumn(out, spans(T.whole(F.col(text))))
 
 
 def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:

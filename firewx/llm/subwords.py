@@ -350,7 +350,7 @@ def encode(docs: DataFrame, model_at: str, text: str = "text", out: str = "ids")
             yield pa.ListArray.from_arrays(pa.array(edges), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
     # Marked so that the optimizer never repeats it for each use of the ids.
-    return docs.withColumn(out, ids.asNondeterministic()(T.whole(F.col(text))))
+    return T.to_python(docs).withColumn(out, ids.asNondeterministic()(T.whole(F.col(text))))
 
 
 def decode(docs: DataFrame, model_at: str, ids: str = "ids", out: str = "decoded") -> DataFrame:

@@ -268,7 +268,7 @@ def divergence(docs: DataFrame, text: str = "text", lang: str = "lang", source:
     rows as often as they occur.  Sources without any kept term are compared like the others; where a language has no
     kept term, all values are 0.
     """
-    docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(to) for c, to in ((lang, "lang"), (source, "source"))],
+    docs = T.to_python(docs).select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(to) for c, to in ((lang, "lang"), (source, "source"))],
                        T.whole(F.col(text)).cast("binary").alias("text"))
     spark = docs.sparkSession
     kept = _document_counts(docs).groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)

@@ -18,6 +18,22 @@ def read(spark: SparkSession, base: str, table: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base, f"{table}.parquet"))
 
 
+#: Documents that go to a Python worker at once.
+ROWS_AT_ONCE = 1000
+
+
+def to_python(docs: DataFrame) -> DataFrame:
+    """``docs`` as they are, after making sure that Python workers get their texts in small batches.
+
+    Spark hands over 10,000 rows at once, meant for rows of a few numbers; of whole documents that is a lot of memory on
+    both sides.  The session's setting is lowered, unless it was changed from Spark's own value.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if conf.get(name) == "10000":
+        conf.set(name, str(ROWS_AT_ONCE))
+    return docs
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 
