@@ -77,7 +77,8 @@ def _top_level_fields(values: pd.Series) -> pd.Series:
             return None
         last = {}
         for k, v in pairs[1]:
-            last[k] = v is None
+            # Half a surrogate pair is no character and can't be stored; it is shown as a question mark.
+            last[k.encode("utf-8", "replace").decode("utf-8")] = v is None
         return [{"field": k, "is_null": n} for k, n in last.items()]
 
     return values.map(fields)
