@@ -140,3 +140,10 @@ def test_publish_alerts_messages(spark, small_dir):
         assert m.key is None
         body = json.loads(bytes(m.value).decode("utf-8"))
         assert (body["name"], body["fwi_level"]) == alerts[(m.partition, m.offset)]
+
+
+def test_field_audit_keeps_a_payload_with_half_a_surrogate_pair(spark):
+    # A made-up payload: its first field name is no valid text.
+    topic = spark.createDataFrame([(bytearray(b'{"\\ud800": 1, "id": null}'),)], "value binary")
+    got = {r.field: (r.payloads, r.nulls, r.known) for r in audit.field_audit(topic).collect()}
+    assert got == {"?": (1, 0, False), "id": (1, 1, True)}
