@@ -114,15 +114,14 @@ def level_changes(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
         "fwi_level", direction.alias("direction"))
 
 
-def episodes(records: DataFrame, levels: Sequence[str] = ALERT_LEVELS,
-             bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Maximal runs of consecutive alerting records per station.
+def alert_runs(records: DataFrame, levels: Sequence[str] = ALERT_LEVELS,
+               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """The alerting records, each with the first one of its run of consecutive alerts (``_run``: ``p, o, dt``).
 
-    Each alerting record is labelled with the start of its run: its own key
-    when it enters alert, else the latest start before it.  Starts are found
-    with :func:`with_predecessor`; the label is a running maximum inside each
+    A record that enters alert starts a run; the others belong to the latest start
+    before them.  Starts are found with :func:`with_predecessor`; the label is a running maximum inside each
     bucket, carried over buckets through the per-bucket summary, so no window
-    spans a whole station.  Runs are then aggregated by label (map-side first).
+    spans a whole station.
     """
     seq = with_predecessor(records, "station_id", RECORD_ORDER, ["fwi_level"], "dt", bucket_seconds,
                            keep_bucket=True)
@@ -151,8 +150,13 @@ def episodes(records: DataFrame, levels: Sequence[str] = ALERT_LEVELS,
             .rowsBetween(Window.unboundedPreceding, -1))
     ).select("station_id", "_bucket", "_carry")
     labelled = seq.filter(F.col("_alert")).join(summary, ["station_id", "_bucket"], "left")
-    run = F.coalesce(F.col("_run_in"), F.col("_carry"))
-    labelled = labelled.withColumn("_run", run)
+    return labelled.withColumn("_run", F.coalesce(F.col("_run_in"), F.col("_carry")))
+
+
+def episodes(records: DataFrame, levels: Sequence[str] = ALERT_LEVELS,
+             bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Maximal runs of consecutive alerting records per station, aggregated map-side first."""
+    labelled = alert_runs(records, levels, bucket_seconds)
     rank = F.when(F.col("fwi_level") == "Extreme", 3).when(F.col("fwi_level") == "Very-High", 2) \
         .when(F.col("fwi_level") == "High", 1).otherwise(0)
     grouped = labelled.groupBy("station_id", F.col("_run.p").alias("start_partition"),

@@ -338,15 +338,14 @@ def latest_level_per_station(spark: SparkSession, base: str, source: DataFrame |
 
 # --------------------------------------------------------- stateful episodes
 
-def stream_alert_episodes(spark: SparkSession, base: str, idle: str = "6 hours",
+def stream_alert_episodes(spark: SparkSession, base: str, idle_seconds: int = 21_600,
                           source: DataFrame | None = None, folder: str | None = None,
                           checkpoint: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Closed alert episodes per station, opened and closed as records arrive."""
-    s = records.scored(_topic(spark, base, source), ["partition", "offset", "timestamp"])
-    rows = s.filter(F.col("id").isNotNull() & F.col("dt").isNotNull() & F.col("fwi_level").isNotNull()).select(
-        F.col("id").alias("station_id"), "dt", "timestamp", "partition", "offset", "fwi_level")
-    episodes = stateful.episodes(rows, idle)
-    return _append(spark, episodes, "episodes", folder, checkpoint, trigger)
+    rows = station_levels(_topic(spark, base, source)).where("fwi_level is not null").drop("name")
+    folder, checkpoint = runner.places(spark, "episodes", folder, checkpoint)
+    stateful.run_episodes(rows, folder, checkpoint, idle_seconds, trigger=trigger)
+    return runner.read_batches(spark, f"{folder}/episodes").drop(runner.BATCH_COL)
 
 
 # ------------------------------------------------------------ landing folder

@@ -1,105 +1,87 @@
 """Streaming operators that remember: alert episodes and re-send suppression.
 
-Episodes keep one open episode per station as state, which expires through an
-event-time timeout.  Re-sends are found with windows over a micro-batch and the
-recent alerts of earlier ones.
+Both work on whole micro-batches with windows and aggregations, together with what earlier ones left:
+one row per station for episodes, and the recent alerts for re-sends.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from firewx.operators import dedupe, scoring
+from firewx.operators import dedupe, scoring, sequences
 from firewx.plans import records
 from firewx.schema import ALERT_LEVELS
+from firewx.sources.merged_table import MergedTable
 from firewx.streaming import runner
 
 # ------------------------------------------------------------------ episodes
 
-EPISODE_SCHEMA = ("station_id int, start_partition int, start_offset bigint, start_dt int, end_dt int, "
-                  "records bigint, peak_level string, closed_by string")
-_EPISODE_STATE = ("start_partition int, start_offset bigint, start_dt int, end_dt int, records bigint, "
-                  "peak int")
-#: Alert levels from lowest to highest; the rank picks an episode's peak.
-_RANK = {"High": 1, "Very-High": 2, "Extreme": 3}
-_LEVEL_OF_RANK = {v: k for k, v in _RANK.items()}
-
-
-def _episode_row(station, start_p, start_o, start_dt, end_dt, n, peak, closed_by) -> dict:
-    return {"station_id": station, "start_partition": start_p, "start_offset": start_o, "start_dt": start_dt,
-            "end_dt": end_dt, "records": n, "peak_level": _LEVEL_OF_RANK[peak], "closed_by": closed_by}
-
-
-def _episode_step(idle_ms: int):
-    def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        station = int(key[0])
-        if state.hasTimedOut:
-            sp, so, sd, ed, n, peak = state.get
-            state.remove()
-            yield pd.DataFrame([_episode_row(station, sp, so, sd, ed, n, peak, "idle")])
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        pdf = pdf.sort_values(["dt", "timestamp", "partition", "offset"], kind="stable", ignore_index=True)
-        rank = pdf["fwi_level"].map(_RANK).fillna(0).to_numpy(dtype=np.int64)
-        alert = rank > 0
-        carried = state.get if state.exists else None
-        out = []
-        if carried is not None and not alert[0]:
-            out.append(_episode_row(station, *carried, "level"))
-            carried = None
-        run = np.cumsum(np.diff(alert, prepend=alert[0]))
-        rows = pdf[alert].assign(_run=run[alert], _rank=rank[alert])
-        for _, g in rows.groupby("_run", sort=True):
-            first, n, peak, end_dt = g.iloc[0], len(g), int(g["_rank"].max()), int(g["dt"].iloc[-1])
-            if carried is not None:
-                sp, so, sd, _, cn, cpeak = carried
-                carried = (sp, so, sd, end_dt, cn + n, max(cpeak, peak))
-            else:
-                carried = (int(first["partition"]), int(first["offset"]), int(first["dt"]), end_dt, n, peak)
-            if g.index[-1] < len(pdf) - 1:
-                out.append(_episode_row(station, *carried, "level"))
-                carried = None
-        if carried is not None:
-            state.update(carried)
-            state.setTimeoutTimestamp(max(int(carried[3]) * 1000 + idle_ms, state.getCurrentWatermarkMs() + 1))
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out)
-
-    return step
-
-
-def episodes(rows: DataFrame, idle: str = "6 hours", idle_seconds: int | None = None) -> DataFrame:
-    """Closed alert episodes of a stream of scored records.
-
-    ``rows`` holds ``station_id, dt, timestamp, partition, offset, fwi_level``.
-    Each station's records of a micro-batch are taken in ``(dt, timestamp,
-    partition, offset)`` order and continue the episode left open by earlier
-    batches.  An episode closes at the station's next non-alerting record
-    (``closed_by = 'level'``) or when the event-time watermark passes its last
-    record by ``idle`` (``closed_by = 'idle'``); only closed episodes are
-    emitted, each once.
+#: What a station is remembered by: its last record in order, when it was last heard, and the episode open there.
+_STATION = [*sequences.RECORD_ORDER, "fwi_level", "heard", "start_dt", "start_partition", "start_offset", "records"]
+
+
+def _episode_step(known: DataFrame, idle_seconds: int, levels: Sequence[str]) -> DataFrame:
+    """The runs of alerts among ``known``, columns :data:`_STATION` and ``new``, with what closed them if anything did.
+
+    A station without an alert has one row with a null run.
     """
-    idle_seconds = idle_seconds if idle_seconds is not None else _seconds(idle)
-    staged = rows.withColumn("event_time", F.timestamp_seconds(F.col("dt").cast("long"))) \
-        .withWatermark("event_time", idle)
-    return staged.groupBy("station_id").applyInPandasWithState(
-        _episode_step(idle_seconds * 1000), EPISODE_SCHEMA, _EPISODE_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-def _seconds(interval: str) -> int:
-    amount, unit = interval.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(float(amount) * scale)
+    order = F.struct(*sequences.RECORD_ORDER)
+    stations = known.groupBy("station_id").agg(F.max(order).alias("latest"), F.max("heard").alias("heard"), F.max("new").alias("new"))
+    runs = sequences.alert_runs(known, levels).groupBy("station_id", "_run").agg(
+        F.min(F.struct("start_dt", "start_partition", "start_offset")).alias("first"), F.max("dt").alias("end_dt"),
+        F.sum("records").alias("records"), F.max_by("fwi_level", sequences.level_rank(F.col("fwi_level"))).alias("peak_level"),
+        F.max(order).alias("last"))
+    now = known.agg(F.max("heard")).first()[0]
+    silent = F.col("heard") < F.lit(now) - F.make_dt_interval(secs=F.lit(idle_seconds)) if now else F.lit(False)
+    followed = ~F.col("last").eqNullSafe(F.col("latest"))
+    closed = F.when(F.col("last").isNotNull(), F.when(followed, "level").when(silent, "idle"))
+    return stations.join(runs, "station_id", "left").withColumn("closed_by", closed)
+
+
+def run_episodes(rows: DataFrame, folder: str, checkpoint: str, idle_seconds: int = 21_600,
+                 levels: Sequence[str] = ALERT_LEVELS, trigger: dict | None = None) -> None:
+    """Write the closed alert episodes of a stream of scored records to ``<folder>/episodes``, each once.
+
+    ``rows`` holds ``station_id, dt, timestamp, partition, offset, fwi_level``.  An episode closes when a record that
+    does not alert follows it (``closed_by = 'level'``), or when nothing has arrived from its station for ``idle_seconds`` while
+    others went on (``'idle'``).  One that is still open is not written yet.
+
+    A station's records of a micro-batch are ordered by ``dt``, then arrival, together with the last one known from
+    before, which stands for the episode open there.  No record is dropped for being late: one that comes after a
+    later observation counts in the micro-batch it arrives in, and episodes already written stay as they are.
+
+    Between micro-batches only one row per station is kept, below ``<folder>/stations``.  A busy station's records are dealt
+    to tasks by time.  A micro-batch that runs again replaces what it wrote.
+    """
+    table = MergedTable(f"{folder}/stations", lambda rows: runner.latest_per_key(rows, ["station_id"], _STATION))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        own = {"heard": "timestamp", "start_dt": "dt", "start_partition": "partition", "start_offset": "offset"}
+        known = batch.select("*", *[F.col(c).alias(name) for name, c in own.items()], F.lit(1).cast("long").alias("records"), F.lit(True).alias("new"))
+        before = table.read(batch.sparkSession, batch_id)
+        if before is not None:
+            known = known.unionByName(before.withColumn("new", F.lit(False)))
+        known = known.persist()
+        runs = _episode_step(known, idle_seconds, levels).persist()
+        try:
+            runner.write_batch(runs.where("closed_by is not null").select(
+                "station_id", "first.start_partition", "first.start_offset", "first.start_dt", "end_dt", "records", "peak_level", "closed_by"),
+                f"{folder}/episodes", batch_id)
+            # An episode still open goes on from the station's last record; after a closed one that record starts nothing.
+            still_open = F.when(F.col("last").isNotNull() & F.col("closed_by").isNull(), F.struct("peak_level", "first", "records"))
+            changed = F.max(F.col("new") | F.coalesce(F.col("closed_by") == "idle", F.lit(False)))
+            stations = runs.groupBy("station_id", "latest", "heard").agg(F.max(still_open).alias("open"), changed.alias("changed"))
+            table.write(stations.where("changed").select(
+                "station_id", "latest.*", F.col("open.peak_level").alias("fwi_level"), "heard", "open.first.*", "open.records"), batch_id)
+        finally:
+            runs.unpersist()
+            known.unpersist()
+
+    runner.run(rows.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 # ------------------------------------------------------------ re-send filter

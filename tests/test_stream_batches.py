@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,14 +76,56 @@ def test_a_folder_needs_its_checkpoint(spark, small_dir, tmp_path):
         jobs.stream_levels(spark, small_dir, folder=str(tmp_path / "levels"))
 
 
-def test_an_episode_closes_in_a_batch_that_alerts_again(spark, tmp_path):
+EPISODE = ["station_id", "start_dt", "end_dt", "records", "peak_level", "closed_by"]
+
+
+def _episodes(spark, folder, batches, idle_seconds=21_600):
+    """Episodes of made-up records: for each micro-batch a list of (station, dt, arrival in seconds, level)."""
     schema = "station_id int, dt int, timestamp timestamp, partition int, offset bigint, fwi_level string"
-    # Records made up for the test: (dt, level) of one station, a list for each micro-batch.
-    batches = [[(10, "High"), (20, "Extreme")], [(30, "Low"), (40, "High"), (50, "Low"), (60, "High")], [(70, "High"), (80, "Low")]]
     for n, batch in enumerate(batches):
-        rows = [(1, dt, None, 0, dt, level) for dt, level in batch]
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
-        source = spark.readStream.schema(schema).parquet(f"{tmp_path}/in")
-        runner.append_to_folder(stateful.episodes(source), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
-    got = _rows(spark.read.parquet(f"{tmp_path}/out"), ["start_dt", "end_dt", "records", "peak_level", "closed_by"])
-    assert got == [(10, 20, 2, "Extreme", "level"), (40, 40, 1, "High", "level"), (60, 70, 2, "High", "level")]
+        rows = [(s, dt, None if at is None else datetime.fromtimestamp(at, UTC), n, i, level) for i, (s, dt, at, level) in enumerate(batch)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        source = spark.readStream.schema(schema).parquet(f"{folder}/in")
+        stateful.run_episodes(source, f"{folder}/out", f"{folder}/checkpoint", idle_seconds)
+    return _rows(runner.read_batches(spark, f"{folder}/out/episodes"), EPISODE)
+
+
+def test_an_episode_closes_in_a_batch_that_alerts_again(spark, tmp_path):
+    batches = [[(10, "High"), (20, "Extreme")], [(30, "Low"), (40, "High"), (50, "Low"), (60, "High")], [(70, "High"), (80, "Low")]]
+    got = _episodes(spark, tmp_path, [[(1, dt, None, level) for dt, level in batch] for batch in batches])
+    assert got == [(1, 10, 20, 2, "Extreme", "level"), (1, 40, 40, 1, "High", "level"), (1, 60, 70, 2, "High", "level")]
+
+
+def test_late_and_silent_stations_have_their_episodes(spark, tmp_path):
+    day = 86_400
+    batches = [
+        # Station 2 lags five days behind station 1; station 3 falls silent in alert.
+        [(1, 9 * day, 100, "Low"), (2, 4 * day, 110, "High"), (3, 9 * day, 120, "Extreme")],
+        [(2, 4 * day + 60, 200, "Very-High"), (1, 9 * day + 60, 210, "High")],
+        [(2, 4 * day + 120, 1300, "Low"), (1, 9 * day + 30, 1310, "High")],  # observed before what station 1 sent last
+        [(3, 9 * day + 500, 1400, "High"), (1, 9 * day + 90, 1410, "Moderate")],
+        [(3, 9 * day + 600, 1500, "Low")],
+    ]
+    assert _episodes(spark, tmp_path, batches, idle_seconds=1000) == [
+        (1, 9 * day + 30, 9 * day + 60, 2, "High", "level"),
+        (2, 4 * day, 4 * day + 60, 2, "Very-High", "level"),
+        (3, 9 * day, 9 * day, 1, "Extreme", "idle"),
+        (3, 9 * day + 500, 9 * day + 500, 1, "High", "level")]
+
+
+def test_streamed_episodes_are_those_of_the_whole_topic(spark, small_dir, topic, tmp_path):
+    cols = ["station_id", "start_partition", "start_offset", "start_dt", "end_dt", "records", "peak_level"]
+    want = _rows(topic_jobs.alert_episodes(spark, small_dir), cols)
+    got = _rows(jobs.stream_alert_episodes(spark, small_dir, idle_seconds=0), cols)
+    newest = topic_jobs.decode_observations(spark, small_dir).join(topic, ["partition", "offset"]).where(
+        "data.id is not null and data.dt is not null").selectExpr("max_by(data.id, timestamp)").first()[0]
+    # Only the station heard last can have an episode that is still open.
+    assert set(got) <= set(want) and {e[0] for e in set(want) - set(got)} <= {newest}
+
+    # In three micro-batches by time of arrival, late records may split an episode but none is lost.
+    base = str(tmp_path / "topic")
+    _write_parts(topic, base, (0, 1, 2))
+    parts = jobs.stream_alert_episodes(spark, base, idle_seconds=10 ** 9, source=_one_by_one(spark, base)).collect()
+    still_open = sum(e[5] for e in want) - sum(e.records for e in parts)
+    assert 0 <= still_open and len({(e.start_partition, e.start_offset) for e in parts}) == len(parts)
+    assert len(set(want) & {tuple(e[c] for c in cols) for e in parts}) > 0.8 * len(want)
