@@ -5,6 +5,9 @@ member of its own, and a sorted index of where each record lies.  Both are store
 the ZIP as they are, so the package's central directory and the index lead to the
 bytes of any single record.
 
+Packages of other writers are read too: their indexes may be compressed, lead to several archive members, or be missing, in
+which case the records are found by going through the archive.
+
 Packages are read and written through :mod:`pyarrow.fs`, so they may lie in any
 store it knows (local and shared folders, HDFS, S3, GCS).
 """
@@ -19,6 +22,7 @@ import re
 import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain
@@ -40,6 +44,8 @@ REVISIT_BYTES = 1000
 PACKAGE_BYTES = 1 << 30
 #: Payload bytes that a Python worker hands back to Spark at once.
 BATCH_BYTES = 16_000_000
+#: Bytes read at once when an archive has no index, and those that hold a record's own header.
+STEP_BYTES, HEAD_BYTES = 1 << 20, 1 << 16
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -109,12 +115,24 @@ def _wide(extra: bytes) -> Iterator[int]:
         at += 4 + size
 
 
+def _start(f: NativeFile, member: Member) -> int:
+    *_, name, extra = _LOCAL.unpack(f.read_at(_LOCAL.size, member.header))
+    return member.header + _LOCAL.size + name + extra
+
+
 def data_start(f: NativeFile, member: Member) -> int:
     """Where a stored member's bytes begin."""
     if not member.stored:
         raise ValueError(f"{member.name} is compressed in its ZIP file, so no part of it can be read alone")
-    *_, name, extra = _LOCAL.unpack(f.read_at(_LOCAL.size, member.header))
-    return member.header + _LOCAL.size + name + extra
+    return _start(f, member)
+
+
+def content(f: NativeFile, member: Member) -> bytes:
+    """All of a member, unpacked if it is compressed in the ZIP file, as a gzip file, or both."""
+    data = f.read_at(member.size, _start(f, member))
+    if not member.stored:
+        data = zlib.decompress(data, -zlib.MAX_WBITS)
+    return gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data
 
 
 # Records.
@@ -148,24 +166,70 @@ def record(key: str | None, url: str, payload: bytes, sha1: str, response: str |
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    lines = (line.partition(":") for line in head.decode().split("\r\n")[1:])
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
     return {name.strip().lower(): value.strip() for name, _, value in lines}
 
 
 def parse(data: bytes) -> dict[str, object]:
-    """What :func:`record` wrote, as a row of :func:`records`."""
+    """A response or revisit record as a row of :func:`records`.
+
+    A payload is checked against its SHA-1 digest; where the record has none, the row's digest is computed.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = _fields(head)
     block = rest[:int(fields["content-length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     row = {"key": _key(fields["warc-record-id"]), "url": fields.get("warc-target-uri"),
            "record_type": fields["warc-type"], "refers_to": _key(fields.get("warc-refers-to"))}
-    digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:"))
+    written = re.fullmatch("sha1:([A-Z2-7]{32})", fields.get("warc-payload-digest", ""))
+    digest = base64.b32decode(written[1]).hex() if written else None
     if row["record_type"] == "revisit":
-        return row | {"payload": None, "payload_bytes": int(_fields(http)["content-length"]), "payload_digest": digest.hex()}
-    if hashlib.sha1(payload).digest() != digest:
+        size = _fields(http).get("content-length")
+        return row | {"payload": None, "payload_bytes": None if size is None else int(size), "payload_digest": digest}
+    found = hashlib.sha1(payload).hexdigest()
+    if digest not in (None, found):
         raise ValueError(f"the payload of record {fields['warc-record-id']} does not match its digest")
-    return row | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest.hex()}
+    return row | {"payload": payload, "payload_bytes": len(payload), "payload_digest": found}
+
+
+def _packed_heads(f: NativeFile, start: int, size: int) -> Iterator[tuple[bytes, int, int]]:
+    """The beginning, offset and length of each gzip member from ``start`` on, read in steps."""
+    at = begin = 0
+    head, unzip = b"", zlib.decompressobj(31)
+    while at < size:
+        data = f.read_at(min(STEP_BYTES, size - at), start + at)
+        at += len(data)
+        while data:
+            out = unzip.decompress(data, STEP_BYTES)
+            head += out[:HEAD_BYTES - len(head)]
+            data = unzip.unused_data if unzip.eof else unzip.unconsumed_tail
+            if unzip.eof:
+                yield head, begin, at - len(data) - begin
+                begin, head, unzip = at - len(data), b"", zlib.decompressobj(31)
+    if begin < size:
+        head += unzip.flush()[:HEAD_BYTES - len(head)]
+        if not unzip.eof:
+            raise ValueError("the archive ends within a record")
+        yield head, begin, size - begin
+
+
+def _plain_heads(f: NativeFile, start: int, size: int) -> Iterator[tuple[bytes, int, int]]:
+    """As :func:`_packed_heads`, for records that are not compressed."""
+    at = 0
+    while at < size:
+        head = f.read_at(min(HEAD_BYTES, size - at), start + at)
+        length = head.index(b"\r\n\r\n") + 4 + int(_fields(head.partition(b"\r\n\r\n")[0])["content-length"]) + 4
+        yield head, at, length
+        at += length
+
+
+def scan(f: NativeFile, start: int, size: int) -> Iterator[tuple[str | None, int, int]]:
+    """URL, offset and length of the responses and revisits in the archive of ``size`` bytes at ``start``."""
+    heads = _packed_heads if f.read_at(min(2, size), start) == b"\x1f\x8b" else _plain_heads
+    for head, offset, length in heads(f, start, size):
+        fields = _fields(head.partition(b"\r\n\r\n")[0])
+        if fields.get("warc-type") in ("response", "revisit"):
+            yield fields.get("warc-target-uri"), offset, length
 
 
 def url_key(url: str) -> str:
@@ -176,6 +240,8 @@ def url_key(url: str) -> str:
 
 # Packages.
 
+PLACE = ["package", "url", "start", "length"]
+
 
 def _write_package(path: str, rows: Iterator[tuple], date: str) -> int:
     """Writes rows to a new package until they end or it is full; returns their number."""
@@ -232,21 +298,29 @@ def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url",
 def index(packages: DataFrame) -> DataFrame:
     """Where each record lies: ``(package, url, start, length)`` from the indexes of ``packages`` (column ``package``).
 
-    A package without an index has no rows here.
+    Archive members that no index line names are gone through record by record.
     """
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (p for frame in frames for p in frame["package"]):
             store, at = FileSystem.from_uri(path)
             with store.open_input_file(at) as f:
-                members = {m.name: m for m in directory(f)}
-                starts = {name: data_start(f, m) for name, m in members.items() if name.startswith("archive/")}
-                for m in (m for name, m in members.items() if re.fullmatch(r"indexes/.*\.cdxj?", name)):
-                    lines = f.read_at(m.size, data_start(f, m)).decode().splitlines()
-                    found = [json.loads(line.split(" ", 2)[2]) for line in lines]
-                    yield pd.DataFrame({
-                        "package": path, "url": [x["url"] for x in found],
-                        "start": [starts[x["filename"]] + int(x["offset"]) for x in found],
-                        "length": [int(x["length"]) for x in found]})
+                members = directory(f)
+                archives = {m.name.removeprefix("archive/"): m for m in members if re.fullmatch(r"archive/.*\.warc(\.gz)?", m.name)}
+                starts = {name: data_start(f, m) for name, m in archives.items()}
+                named = set()
+                for m in (m for m in members if re.fullmatch(r"indexes/.*\.cdxj?(\.gz)?", m.name)):
+                    found = []
+                    for line in content(f, m).decode().splitlines():
+                        entry = line.partition("{")
+                        if not line.startswith("!") and entry[1]:
+                            x = json.loads("{" + entry[2])
+                            name = x["filename"].removeprefix("archive/")
+                            found.append((path, x["url"], starts[name] + int(x["offset"]), int(x["length"])))
+                            named.add(name)
+                    yield pd.DataFrame(found, columns=PLACE)
+                for name in archives.keys() - named:
+                    found = [(path, url, starts[name] + offset, length) for url, offset, length in scan(f, starts[name], archives[name].size)]
+                    yield pd.DataFrame(found, columns=PLACE)
 
     # A package is a short row but a long read: each gets a task.
     each = packages.select("package").repartition(max(1, packages.count()))
@@ -266,7 +340,8 @@ def records(places: DataFrame) -> DataFrame:
                 rows, held = [], 0
                 with store.open_input_file(at) as f:
                     for start, length in zip(wanted["start"], wanted["length"]):
-                        rows.append(parse(gzip.decompress(f.read_at(length, start))))
+                        data = f.read_at(length, start)
+                        rows.append(parse(gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data))
                         held += len(rows[-1]["payload"] or b"")
                         if held >= BATCH_BYTES:
                             yield pd.DataFrame(rows)

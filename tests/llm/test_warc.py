@@ -1,6 +1,8 @@
 """WARC packages: exact round trips, revisits and ZIP directories."""
 
+import gzip
 import hashlib
+import json
 import struct
 import zipfile
 
@@ -46,6 +48,36 @@ def test_empty_table_gives_no_records(spark, tmp_path):
     assert warc.records(warc.index(warc.write(pages, str(tmp_path)))).count() == 0
 
 
+@pytest.mark.parametrize("index", ["cdxj", "compressed", "deflated", "old", None])
+@pytest.mark.parametrize("packed", [True, False])
+def test_packages_of_other_writers(spark, tmp_path, monkeypatch, index, packed):
+    monkeypatch.setattr(warc, "STEP_BYTES", 50)
+    pack = gzip.compress if packed else bytes
+    # Made-up records: a note of the crawler, a request, and pages without a digest or with one of another kind.
+    head = "WARC/1.0\r\nWARC-Type: {}\r\nWARC-Record-ID: <urn:uuid:{}>\r\nWARC-Target-URI: http://a.example/{}\r\n{}Content-Length: {}\r\n\r\n"
+    pages = [b"<p>made up</p>" * 300, b"", b"\xff\r\n\r\n"]
+    data, lines = pack(head.format("warcinfo", 8, "", "", 2).encode() + b"hi\r\n\r\n"), ["!meta 0 {}"]
+    for n, page in enumerate(pages):
+        block = b"HTTP/1.1 200 OK\r\nX: \xe9\r\n\r\n" + page
+        digest = "WARC-Payload-Digest: sha256:00ff\r\n" if n else ""
+        one = pack(head.format("response", n, n, digest, len(block)).encode() + block + b"\r\n\r\n")
+        lines.append(f'example,a)/{n} 2026 ' + json.dumps({"url": f"http://a.example/{n}", "filename": "x.warc.gz", "offset": str(len(data)), "length": str(len(one))}))
+        data += one + pack(head.format("request", 9, n, "", 0).encode() + b"\r\n\r\n")
+    path = str(tmp_path / "a.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("archive/x.warc.gz", data)
+        text = "\n".join(lines).encode()
+        if index == "compressed":
+            z.writestr("indexes/index.cdx.gz", gzip.compress(text[:90]) + gzip.compress(text[90:]))
+        elif index == "old":
+            z.writestr("indexes/index.cdx", " CDX N b a m s k r M S V g\nexample,a)/ 2026 http://a.example/0 text/html 200 - - - 9 0 x.warc.gz\n")
+        elif index:
+            z.writestr("indexes/index.cdxj", text, zipfile.ZIP_DEFLATED if index == "deflated" else zipfile.ZIP_STORED)
+    rows = warc.records(warc.index(spark.createDataFrame([(path,)], "package string"))).collect()
+    got = {r["url"]: (bytes(r["payload"]), r["payload_digest"]) for r in rows}
+    assert len(rows) == 3 and got == {f"http://a.example/{n}": (p, hashlib.sha1(p).hexdigest()) for n, p in enumerate(pages)}
+
+
 def opened(path):
     return LocalFileSystem().open_input_file(str(path))
 
