@@ -63,11 +63,7 @@ def test_alert_rain_threshold(spark, small_dir):
     got = sorted((r.obs_id, r.threshold_mm, r.current_level or "")
                  for r in observation_jobs.alert_rain_threshold(spark, small_dir).collect())
     assert len(got) == len(want)
-    mismatched = [(g, w) for g, w in zip(got, want)
-                  if g[0] != w[0] or g[2] != w[2] or not (g[1] == w[1] or
-                                                          (g[1] is not None and w[1] is not None
-                                                           and abs(g[1] - w[1]) <= 0.011))]
-    assert mismatched == []
+    assert [(g, w) for g, w in zip(got, want) if g != w] == []
 
 
 def test_fwi_quantiles_within_rank_error(spark, data_dir):

@@ -71,7 +71,7 @@ def test_country_daily_alerts(spark, data_dir):
         v = None if pd.isna(a.id) else _as_of(versions, int(a.id), a.dt)
         key = (None if v is None else v.country, bf.utc_day(a.dt))
         alerts[key] += 1
-        if v is not None:
+        if not pd.isna(a.id):
             stations[key].add(int(a.id))
     got = {(r.country, r.day): (r.alerts, r.stations) for r in topic_jobs.country_daily_alerts(spark, data_dir).collect()}
     assert got == {k: (n, len(stations[k])) for k, n in alerts.items()}

@@ -114,14 +114,15 @@ def test_sliding_alert_counts(spark, base):
     assert got == dict(want)
 
 
-def test_watermarked_counts_never_exceed_exact_hourly_counts(spark, base):
-    exact = Counter((sid, dt // 3600 * 3600) for sid, dt in _alert_events(base))
-    got = jobs.watermarked_alert_counts(spark, base).collect()
-    assert got
-    for r in got:
-        key = (r.station_id, int(pd.Timestamp(r.window_start).timestamp()))
-        assert 0 < r.alerts <= exact[key]
-        assert (pd.Timestamp(r.window_end) - pd.Timestamp(r.window_start)).total_seconds() == 3600
+def test_watermarked_counts_are_those_of_the_closed_hours(spark, base):
+    events = _alert_events(base)
+    # The whole topic is one micro-batch here, so no alert is late; hours end two hours before the latest alert.
+    closed = max(dt for _, dt in events) - 7200
+    want = Counter((sid, dt // 3600 * 3600) for sid, dt in events if dt // 3600 * 3600 + 3600 <= closed)
+    rows = jobs.watermarked_alert_counts(spark, base).collect()
+    got = {(r.station_id, int(pd.Timestamp(r.window_start).timestamp())): r.alerts for r in rows}
+    assert got == dict(want) and len(rows) == len(got) and want
+    assert all((r.window_end - r.window_start).total_seconds() == 3600 for r in rows)
 
 
 def test_level_counts_by_hour(spark, base):
