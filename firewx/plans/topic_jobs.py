@@ -45,11 +45,15 @@ def decode_malformed(spark: SparkSession, base: str) -> DataFrame:
                       F.col("data.name").alias("name"))
 
 
-def quarantine_bad_payloads(spark: SparkSession, base: str) -> DataFrame:
-    """Records whose payload cannot be decoded, with their raw bytes, written to a quarantine table."""
+def quarantine_bad_payloads(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Records whose payload cannot be decoded, with their raw bytes, written to a quarantine table.
+
+    ``folder`` is where the table goes, by default a new folder below the shared work folder.  One that holds a table already is an
+    error, so that no earlier quarantine is lost.
+    """
     t = tables.topic(spark, base).select("partition", "offset", "timestamp", "value")
     dec = codec.decode_records(t, keep=["partition", "offset", "timestamp", "value"])
-    return materialize(dec.filter(F.col("malformed")).select("partition", "offset", "timestamp", "value"), "quarantine")
+    return materialize(dec.filter(F.col("malformed")).select("partition", "offset", "timestamp", "value"), "quarantine", folder)
 
 
 def fire_alerts(spark: SparkSession, base: str, alert_levels: Sequence[str] = ALERT_LEVELS) -> DataFrame:

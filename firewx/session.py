@@ -61,8 +61,8 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
-    """Write ``df`` once as a Parquet table under the shared work folder and read it back.
+def materialize(df: DataFrame, label: str = "stage", folder: str | None = None) -> DataFrame:
+    """Write ``df`` once as a Parquet table, in the new ``folder`` or under the shared work folder, and read it back.
 
     Used where a plan reads the same expensive intermediate result more than
     once (a self-join of per-key summaries, for example): Spark does not keep
@@ -72,6 +72,6 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     later never recomputes it) and lives in ``spark.checkpoint.dir``, which on
     a cluster is shared storage.
     """
-    path = new_work_dir(df.sparkSession, label)
+    path = folder or new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -6,6 +6,7 @@ import math
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,6 +92,14 @@ def test_every_stored_payload(spark, data_dir):
     assert any(g[0] for g in got), "the tables hold malformed payloads"
 
 
+def test_a_quarantine_is_kept_where_it_is_wanted(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "quarantine")
+    rows = topic_jobs.quarantine_bad_payloads(spark, small_dir, folder).count()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        topic_jobs.quarantine_bad_payloads(spark, small_dir, folder)
+    assert spark.read.parquet(folder).count() == rows > 0
+
+
 def test_malformed_flag_and_quarantine(spark, data_dir):
     flags = topic_jobs.decode_malformed(spark, data_dir)
     quarantine = topic_jobs.quarantine_bad_payloads(spark, data_dir)
