@@ -60,3 +60,21 @@ def test_crowded_places_poles_and_the_date_line(spark, monkeypatch, seconds):
 
 def test_no_records(spark):
     assert nearby.corroboration(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def _rows_moved(plan) -> int:
+    """Rows written to shuffles by a plan that has run."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _rows_moved(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _rows_moved(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(_rows_moved(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_pairs_of_stations_are_not_shuffled(spark):
+    rows = [(0, 100 * i + j, i, 60 * j, 7.0 + i / 100, 50.0, "High") for i in range(100) for j in range(20)]
+    counts = nearby.corroboration(spark.createDataFrame(rows, SCHEMA))
+    assert {(r.reporting, r.alerting) for r in counts.collect()} == {(99, 99)}
+    assert _rows_moved(counts._jdf.queryExecution().executedPlan()) < 10 * len(rows)
